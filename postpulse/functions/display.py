@@ -30,7 +30,7 @@ def fixed(x: Column, decimals: int) -> Column:
     tie = (scaled == F.floor(scaled)) & (F.pmod(scaled, F.lit(2.0)) == F.lit(1.0))
     value = F.when(tie, F.round(x, decimals)).otherwise(x)
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
-    return F.format_number(value.cast("double"), pattern)
+    return F.call_function("format_number", value.cast("double"), F.lit(pattern))
 
 
 def compact_number(n: Column) -> Column:
