@@ -84,3 +84,14 @@ def assert_same(df, con, sql: str, ordered: bool = False):
         assert len(a) == len(e)
         for name, x, y in zip(names, a, e):
             assert close(x, y), f"row {i} column {name}: {x} vs {y}"
+
+
+def assert_frames_close(actual_df, expected_df):
+    """Same rows in any order, numbers equal up to floating-point summation order."""
+    assert actual_df.columns == expected_df.columns
+    actual = sorted(spark_rows(actual_df), key=sort_key)
+    expected = sorted(spark_rows(expected_df), key=sort_key)
+    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    for a, e in zip(actual, expected):
+        for name, x, y in zip(actual_df.columns, a, e):
+            assert close(x, y), f"column {name}: {x} vs {y}"
