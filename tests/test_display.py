@@ -72,3 +72,11 @@ def test_global_rank_is_consecutive(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")).repartition(5)
     ranked = display.global_rank(df, [F.col("v").desc()]).collect()
     assert sorted((r["rank"], r["v"]) for r in ranked) == [(i + 1, 999 - i) for i in range(1000)]
+
+
+def test_normalize_timestamp(spark):
+    from postpulse.functions.times import normalize_timestamp
+
+    df = spark.createDataFrame([("2024-01-30T21:00:00Z",), ("junk",), ("",), (None,)], "s string")
+    got = [r[0] for r in df.select(normalize_timestamp(F.col("s"), "2024-01-31T00:00:00Z")).collect()]
+    assert got == [datetime(2024, 1, 30, 21), datetime(2024, 1, 31), None, None]
