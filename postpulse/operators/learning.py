@@ -121,7 +121,9 @@ def forecast_pipeline() -> Pipeline:
         stages=[
             VectorAssembler(inputCols=[f"log_{c}" for c in FORECAST_FEATURES], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01
+            ),
         ]
     )
 
@@ -132,6 +134,17 @@ def _log_features(df: DataFrame) -> DataFrame:
     )
 
 
+def balanced(examples: DataFrame) -> DataFrame:
+    """Weight examples so both outcomes carry equal total weight (few titles go viral)."""
+    shares = examples.agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos")
+    )
+    weight = F.when(
+        F.col("label") == 1.0, F.col("_n") / (2.0 * F.greatest(F.col("_pos"), F.lit(1.0)))
+    ).otherwise(F.col("_n") / (2.0 * F.greatest(F.col("_n") - F.col("_pos"), F.lit(1.0))))
+    return examples.crossJoin(shares).withColumn("weight", weight).drop("_n", "_pos")
+
+
 def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFrame:
     """Train on the earlier runs, predict for the later ones (a time-ordered hold-out).
 
@@ -142,8 +155,8 @@ def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFra
     cut = runs.approxQuantile("run_order", [train_fraction], 0.0)[0]
     prepared = _log_features(examples).cache()
     try:
-        train = prepared.where(F.col("run_order") <= F.lit(cut))
-        test = prepared.where(F.col("run_order") > F.lit(cut))
+        train = balanced(prepared.where(F.col("run_order") <= F.lit(cut)))
+        test = prepared.where(F.col("run_order") > F.lit(cut)).withColumn("weight", F.lit(1.0))
         model = forecast_pipeline().fit(train)
         scored = model.transform(test)
         return scored.select(
