@@ -7,9 +7,9 @@ found it as a trend, or from the old store if no run did; a run's trend is
 an update when its topic was stored before or found by an earlier run. So a
 whole chunk of runs is computed at once:
 
-1. posts are joined to the chunk's run windows (a broadcast of a few
-   control rows; posts are never shuffled for the join), each post landing
-   in every window that contains it;
+1. posts are joined to the chunk's run windows by clock hour (a broadcast
+   of a few thousand control rows; posts are never shuffled for the join),
+   each post landing in every window that contains it;
 2. one aggregation keyed on (run, title) gives every run's topic summary,
    reduced map-side;
 3. trends, keywords (top 50 per run via a group-limited window), the
@@ -33,7 +33,12 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     """Posts tagged with every run whose window ``[as_of - window_hours, as_of)`` holds them.
 
     ``runs`` is a small control table (one chunk of a schedule) with
-    ``run_order, run_id, as_of, window_hours, min_mentions`` and is broadcast.
+    ``run_order, run_id, as_of, window_hours, min_mentions``. Each run is
+    expanded into the clock hours its window touches, and posts are matched
+    by an equi-join on their hour against that broadcast table (a few
+    thousand rows at most), then by the exact window bounds. Posts are never
+    shuffled for the join, and each post is compared only with the runs
+    whose windows cover its hour.
     """
     runs = runs.withColumn(
         "window_start", F.col("as_of") - F.make_dt_interval(hours=F.col("window_hours").cast("int"))
@@ -41,14 +46,24 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     bounds = runs.agg(F.min("window_start").alias("lo"), F.max("as_of").alias("hi")).first()
     if bounds["lo"] is None:
         return posts.limit(0).crossJoin(runs.select(*RUN_KEYS).limit(0))
+    hours = runs.withColumn(
+        "hour",
+        F.explode(
+            F.sequence(
+                F.date_trunc("hour", F.col("window_start")),
+                F.date_trunc("hour", F.col("as_of")),
+                F.expr("INTERVAL 1 HOUR"),
+            )
+        ),
+    )
     scan = posts.where((F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") < F.lit(bounds["hi"])))
     if "post_date" in scan.columns:
         scan = scan.where(
             (F.col("post_date") >= F.lit(bounds["lo"].date())) & (F.col("post_date") <= F.lit(bounds["hi"].date()))
         )
-    joined = scan.join(
-        F.broadcast(runs),
-        (scan["timestamp"] >= runs["window_start"]) & (scan["timestamp"] < runs["as_of"]),
+    scan = scan.withColumn("hour", F.date_trunc("hour", F.col("timestamp")))
+    joined = scan.join(F.broadcast(hours), "hour").where(
+        (F.col("timestamp") >= F.col("window_start")) & (F.col("timestamp") < F.col("as_of"))
     )
     return joined.select(*RUN_KEYS, "title", "source", "subreddit", "engagement", "timestamp")
 
