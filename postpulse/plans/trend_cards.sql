@@ -3,16 +3,16 @@ WITH g AS (
     SELECT map_from_entries(list(struct_pack(k := term, v := translation))) AS m FROM glossary
 ), top AS (
     SELECT *,
-        row_number() OVER (ORDER BY CASE WHEN isnan(trend_score) THEN NULL ELSE trend_score END DESC NULLS LAST,
+        row_number() OVER (ORDER BY CASE WHEN lower(trend_score::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE trend_score END DESC NULLS LAST,
                                     topic ASC NULLS LAST)::INTEGER AS rank
     FROM trend_store
 ), clean AS (
     SELECT rank, status,
         CASE WHEN title IS NULL OR title = '' THEN topic ELSE title END AS text,
-        CASE WHEN trend_score IS NULL OR isnan(trend_score) OR isinf(trend_score) THEN 0.0 ELSE trend_score END AS score,
+        CASE WHEN trend_score IS NULL OR lower(trend_score::VARCHAR) IN ('nan', '-nan') OR lower(trend_score::VARCHAR) IN ('inf', '-inf', 'infinity', '-infinity') THEN 0.0 ELSE trend_score END AS score,
         coalesce(mentions, 0) AS mentions,
         coalesce(total_score, 0) AS total_score,
-        CASE WHEN velocity IS NULL OR isnan(velocity) OR isinf(velocity) THEN 0.0 ELSE velocity END AS velocity
+        CASE WHEN velocity IS NULL OR lower(velocity::VARCHAR) IN ('nan', '-nan') OR lower(velocity::VARCHAR) IN ('inf', '-inf', 'infinity', '-infinity') THEN 0.0 ELSE velocity END AS velocity
     FROM top
     WHERE rank <= 10
 ), translated AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from datetime import datetime, timezone
@@ -42,6 +43,11 @@ def norm(value):
         return ("dict", tuple(sorted((k, norm(v)) for k, v in value.items())))
     if value is None:
         return ("null",)
+    if isinstance(value, str) and value.startswith("{") and value.endswith("}"):
+        try:
+            return norm(json.loads(value))
+        except ValueError:
+            pass
     return ("val", value)
 
 
