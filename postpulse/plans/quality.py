@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import quality
 from postpulse.schemas import POST_COLUMNS
@@ -30,9 +31,18 @@ def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Count rows breaking each data rule and write the offending rows to a quarantine table."""
+    """Write the rows breaking each data rule to a quarantine table and count them per rule.
+
+    The counts are read back from the quarantine table (partitioned by rule),
+    so posts are scanned once and the counts always agree with what was
+    quarantined. Every rule is listed, with 0 when nothing broke it.
+    """
     use_utc(spark)
     posts = read_table(spark, tables_dir, "posts")
     quarantine_dir = quarantine_dir or new_work_dir(spark, "posts-quarantine")
-    quality.rule_violations(posts).write.mode("overwrite").partitionBy("rule").parquet(quarantine_dir)
-    return quality.rule_counts(posts)
+    quality.rule_violations(posts).write.mode("errorifexists").partitionBy("rule").parquet(quarantine_dir)
+    found = spark.read.parquet(quarantine_dir).groupBy("rule").agg(F.count(F.lit(1)).alias("found"))
+    rules = spark.createDataFrame([(r,) for r in quality.RULES], "rule string")
+    return rules.join(found, "rule", "left").select(
+        "rule", F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("rows")
+    )
