@@ -28,6 +28,10 @@ from postpulse.schemas import TREND_STORE_COLUMNS
 
 RUN_KEYS = ["run_order", "run_id", "as_of", "min_mentions"]
 
+# Largest (run, hour) table that is broadcast to every task; beyond it the
+# join shuffles both sides and adaptive execution splits crowded hours.
+BROADCAST_RUN_HOURS = 250_000
+
 
 def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     """Posts tagged with every run whose window ``[as_of - window_hours, as_of)`` holds them.
@@ -35,15 +39,20 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     ``runs`` is a small control table (one chunk of a schedule) with
     ``run_order, run_id, as_of, window_hours, min_mentions``. Each run is
     expanded into the clock hours its window touches, and posts are matched
-    by an equi-join on their hour against that broadcast table (a few
-    thousand rows at most), then by the exact window bounds. Posts are never
-    shuffled for the join, and each post is compared only with the runs
-    whose windows cover its hour.
+    by an equi-join on their hour, then by the exact window bounds, so each
+    post is compared only with the runs whose windows cover its hour. The
+    (run, hour) table is sized before it is built (window hours + 2 per run)
+    and broadcast only below ``BROADCAST_RUN_HOURS`` rows; posts are then
+    never shuffled for the join.
     """
     runs = runs.withColumn(
         "window_start", F.col("as_of") - F.make_dt_interval(hours=F.col("window_hours").cast("int"))
     )
-    bounds = runs.agg(F.min("window_start").alias("lo"), F.max("as_of").alias("hi")).first()
+    bounds = runs.agg(
+        F.min("window_start").alias("lo"),
+        F.max("as_of").alias("hi"),
+        F.sum(F.col("window_hours") + 2).alias("run_hours"),
+    ).first()
     if bounds["lo"] is None:
         return posts.limit(0).crossJoin(runs.select(*RUN_KEYS).limit(0))
     hours = runs.withColumn(
@@ -62,7 +71,9 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
             (F.col("post_date") >= F.lit(bounds["lo"].date())) & (F.col("post_date") <= F.lit(bounds["hi"].date()))
         )
     scan = scan.withColumn("hour", F.date_trunc("hour", F.col("timestamp")))
-    joined = scan.join(F.broadcast(hours), "hour").where(
+    if bounds["run_hours"] <= BROADCAST_RUN_HOURS:
+        hours = F.broadcast(hours)
+    joined = scan.join(hours, "hour").where(
         (F.col("timestamp") >= F.col("window_start")) & (F.col("timestamp") < F.col("as_of"))
     )
     return joined.select(*RUN_KEYS, "title", "source", "subreddit", "engagement", "timestamp")
