@@ -136,13 +136,12 @@ def _log_features(df: DataFrame) -> DataFrame:
 
 def balanced(examples: DataFrame) -> DataFrame:
     """Weight examples so both outcomes carry equal total weight (few titles go viral)."""
-    shares = examples.agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos")
+    n = examples.select(F.count(F.lit(1)).cast("double")).scalar()
+    pos = examples.select(F.coalesce(F.sum("label"), F.lit(0.0))).scalar()
+    weight = F.when(F.col("label") == 1.0, n / (2.0 * F.greatest(pos, F.lit(1.0)))).otherwise(
+        n / (2.0 * F.greatest(n - pos, F.lit(1.0)))
     )
-    weight = F.when(
-        F.col("label") == 1.0, F.col("_n") / (2.0 * F.greatest(F.col("_pos"), F.lit(1.0)))
-    ).otherwise(F.col("_n") / (2.0 * F.greatest(F.col("_n") - F.col("_pos"), F.lit(1.0))))
-    return examples.crossJoin(shares).withColumn("weight", weight).drop("_n", "_pos")
+    return examples.withColumn("weight", weight)
 
 
 def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFrame:

@@ -103,9 +103,10 @@ def rule_violations(posts: DataFrame) -> DataFrame:
 def rule_counts(posts: DataFrame) -> DataFrame:
     """Rows breaking each rule, all rules listed (0 when none), in one pass plus one id count."""
     checks = row_rules()
-    per_row = posts.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()])
-    repeated = repeated_ids(posts).agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("repeated_post_id"))
-    wide = per_row.crossJoin(repeated)
+    repeated = repeated_ids(posts).select(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar()
+    wide = posts.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()]).select(
+        "*", repeated.alias("repeated_post_id")
+    )
     stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
     return wide.select(F.expr(f"stack({len(RULES)}, {stack}) as (rule, rows)")).select(
         "rule", F.col("rows").cast("bigint")

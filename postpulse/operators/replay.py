@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions.text import kept_title_tokens
 from postpulse.operators import trends as tr
@@ -54,7 +55,10 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum(F.col("window_hours") + 2).alias("run_hours"),
     ).first()
     if bounds["lo"] is None:
-        return posts.limit(0).crossJoin(runs.select(*RUN_KEYS).limit(0))
+        empty = runs.select(*RUN_KEYS).schema.fields + [
+            posts.schema[c] for c in ("title", "source", "subreddit", "engagement", "timestamp")
+        ]
+        return posts.sparkSession.createDataFrame([], T.StructType(empty))
     hours = runs.withColumn(
         "hour",
         F.explode(

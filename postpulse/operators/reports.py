@@ -1,8 +1,7 @@
 """Dashboard and store reports: timelines, distributions, counters and top-k reads.
 
 Every report is one aggregation or one top-k over a single table. Counters
-that combine several tables join one-row aggregates, which are bounded by
-construction. Top-k reads use ``orderBy().limit()``, which Spark plans as a
+that combine several tables are scalar subqueries, one value each. Top-k reads use ``orderBy().limit()``, which Spark plans as a
 per-partition top-k followed by a merge (no global sort); a limit of 0 means
 every row, which does need the global sort.
 """
@@ -83,19 +82,19 @@ def active_trends(store: DataFrame, as_of: datetime | str = DEFAULT_AS_OF) -> Da
     return store.where(is_active_trend(as_of)).select("topic", "status", "trend_score", "detected_at")
 
 
-def _count(df: DataFrame, name: str, condition: Column | None = None) -> DataFrame:
-    if condition is None:
-        return df.agg(F.count(F.lit(1)).alias(name))
-    return df.agg(F.count_if(condition).alias(name))
+def _scalar(df: DataFrame, value: Column) -> Column:
+    """A one-value aggregate of ``df`` as a scalar subquery column."""
+    return df.select(value).scalar()
 
 
 def table_counts(posts: DataFrame, store: DataFrame, log: DataFrame, alerts: DataFrame) -> DataFrame:
     """Row counts of the four stores and the number of alerts whose status is exactly 'active'."""
-    return (
-        _count(posts.select(), "total_raw_data")
-        .crossJoin(_count(store.select(), "total_trends"))
-        .crossJoin(_count(log.select(), "total_keywords"))
-        .crossJoin(_count(alerts, "active_alerts", F.col("status") == F.lit(ACTIVE_ALERT_STATUS)))
+    spark = posts.sparkSession
+    return spark.range(1).select(
+        _scalar(posts, F.count(F.lit(1))).alias("total_raw_data"),
+        _scalar(store, F.count(F.lit(1))).alias("total_trends"),
+        _scalar(log, F.count(F.lit(1))).alias("total_keywords"),
+        _scalar(alerts, F.count_if(F.col("status") == F.lit(ACTIVE_ALERT_STATUS))).alias("active_alerts"),
     )
 
 
@@ -104,31 +103,19 @@ def dashboard_stats(
 ) -> DataFrame:
     """Headline counters: documents, trends, active trends, recent posts, keyword rows, update time.
 
-    Each table is scanned once; the post counters come from one aggregation
-    with a conditional count.
+    Each counter is a scalar subquery; Spark merges the ones over the same
+    table, so each table is scanned once.
     """
     as_of = utc(as_of)
     recent_cutoff = as_of - timedelta(hours=RECENT_POST_HOURS)
-    post_counts = posts.agg(
-        F.count(F.lit(1)).alias("total_documents"),
-        F.count_if(F.col("timestamp") >= F.lit(recent_cutoff)).alias("recent_data"),
-    )
-    trend_counts = store.agg(
-        F.count(F.lit(1)).alias("total_trends"),
-        F.count_if(is_active_trend(as_of)).alias("active_trends"),
-    )
-    keyword_counts = _count(log.select(), "keywords_count")
-    return (
-        post_counts.crossJoin(trend_counts)
-        .crossJoin(keyword_counts)
-        .select(
-            "total_documents",
-            "total_trends",
-            "active_trends",
-            "recent_data",
-            "keywords_count",
-            F.lit(as_of).alias("last_update"),
-        )
+    spark = posts.sparkSession
+    return spark.range(1).select(
+        _scalar(posts, F.count(F.lit(1))).alias("total_documents"),
+        _scalar(store, F.count(F.lit(1))).alias("total_trends"),
+        _scalar(store, F.count_if(is_active_trend(as_of))).alias("active_trends"),
+        _scalar(posts, F.count_if(F.col("timestamp") >= F.lit(recent_cutoff))).alias("recent_data"),
+        _scalar(log, F.count(F.lit(1))).alias("keywords_count"),
+        F.lit(as_of).alias("last_update"),
     )
 
 
@@ -222,19 +209,14 @@ def run_keywords(log: DataFrame, run_at: datetime | str | None = None, gap_secon
     starts = linked.where(F.col("prev").isNull() | (F.col("us") - F.col("prev") >= F.lit(gap_us))).select("us")
 
     if run_at is None:
-        target = log.agg(F.max(F.unix_micros("timestamp")).alias("target"))
+        target = _scalar(log, F.max(F.unix_micros("timestamp")))
     else:
-        target = log.sparkSession.range(1).select(F.unix_micros(F.lit(utc(run_at))).alias("target"))
-    bounds = starts.crossJoin(target).agg(
-        F.max(F.when(F.col("us") <= F.col("target"), F.col("us"))).alias("lo"),
-        F.min(F.when(F.col("us") > F.col("target"), F.col("us"))).alias("hi"),
-        F.first("target").alias("target"),
-    )
-    rows = log.withColumn("us", F.unix_micros("timestamp")).crossJoin(bounds)
-    chosen = rows.where(
-        (F.col("us") >= F.col("lo")) & (F.col("hi").isNull() | (F.col("us") < F.col("hi")))
-    )
+        target = F.unix_micros(F.lit(utc(run_at)))
+    lo = _scalar(starts.where(F.col("us") <= target), F.max("us"))
+    hi = _scalar(starts.where(F.col("us") > target), F.min("us"))
+    stamped = log.withColumn("us", F.unix_micros("timestamp"))
+    in_chain = (F.col("us") >= lo) & (hi.isNull() | (F.col("us") < hi))
     # run_at inside the silence after a chain selects nothing.
-    chain_end = chosen.agg(F.max("us").alias("chain_end"))
-    chosen = chosen.crossJoin(chain_end).where(F.col("target") <= F.col("chain_end"))
+    chain_end = _scalar(stamped.where(in_chain), F.max("us"))
+    chosen = stamped.where(in_chain & (target <= chain_end))
     return chosen.orderBy(F.col("frequency").desc(), F.col("keyword").asc_nulls_last()).select(*KEYWORD_LOG_COLUMNS)

@@ -85,14 +85,13 @@ def frequent_items(values: DataFrame, column: str, phi: float = 0.001, eps: floa
         summarize_partition(column, k), SUMMARY
     )
     merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
+    total = merged.where("is_total").select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
     estimates = merged.where(~F.col("is_total")).select("item", "count")
     # count >= (phi - eps) * N decided on integers, exactly, as count * den >= num * N.
     bound = Fraction(Decimal(repr(phi)) - Decimal(repr(eps)))
     num, den = F.lit(bound.numerator).cast("decimal(38,0)"), F.lit(bound.denominator).cast("decimal(38,0)")
     return (
-        estimates.crossJoin(total)
-        .where(F.col("count").cast("decimal(38,0)") * den >= F.col("n").cast("decimal(38,0)") * num)
+        estimates.where(F.col("count").cast("decimal(38,0)") * den >= total.cast("decimal(38,0)") * num)
         .where(F.col("count") > 0)
         .select("item", F.col("count").cast("bigint").alias("count"))
     )
