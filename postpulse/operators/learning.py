@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators import replay
@@ -135,13 +134,15 @@ def _log_features(df: DataFrame) -> DataFrame:
 
 
 def balanced(examples: DataFrame) -> DataFrame:
-    """Weight examples so both outcomes carry equal total weight (few titles go viral)."""
-    n = examples.select(F.count(F.lit(1)).cast("double")).scalar()
-    pos = examples.select(F.coalesce(F.sum("label"), F.lit(0.0))).scalar()
-    weight = F.when(F.col("label") == 1.0, n / (2.0 * F.greatest(pos, F.lit(1.0)))).otherwise(
-        n / (2.0 * F.greatest(n - pos, F.lit(1.0)))
-    )
-    return examples.withColumn("weight", weight)
+    """Weight examples so both outcomes carry equal total weight (few titles go viral).
+
+    The two class sizes are counted once and applied as constants.
+    """
+    counts = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("pos")).first()
+    n, pos = float(counts["n"]), float(counts["pos"])
+    positive = n / (2.0 * max(pos, 1.0))
+    negative = n / (2.0 * max(n - pos, 1.0))
+    return examples.withColumn("weight", F.when(F.col("label") == 1.0, positive).otherwise(negative))
 
 
 def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFrame:
@@ -152,22 +153,39 @@ def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFra
     """
     runs = examples.select("run_order").distinct()
     cut = runs.approxQuantile("run_order", [train_fraction], 0.0)[0]
-    prepared = _log_features(examples).cache()
+    prepared = _log_features(examples)
+    train = balanced(prepared.where(F.col("run_order") <= F.lit(cut))).cache()
     try:
-        train = balanced(prepared.where(F.col("run_order") <= F.lit(cut)))
-        test = prepared.where(F.col("run_order") > F.lit(cut)).withColumn("weight", F.lit(1.0))
         model = forecast_pipeline().fit(train)
-        scored = model.transform(test)
-        return scored.select(
-            "run_id",
-            "as_of",
-            "title",
-            "mentions",
-            "trend_score",
-            "velocity",
-            vector_to_array("probability")[1].alias("probability"),
-            (F.col("prediction") == 1.0).alias("predicted"),
-            (F.col("label") == 1.0).alias("actual"),
-        )
     finally:
-        prepared.unpersist()
+        train.unpersist()
+    probability = linear_probability(model)
+    test = prepared.where(F.col("run_order") > F.lit(cut))
+    return test.select(
+        "run_id",
+        "as_of",
+        "title",
+        "mentions",
+        "trend_score",
+        "velocity",
+        probability.alias("probability"),
+        (probability > F.lit(0.5)).alias("predicted"),
+        (F.col("label") == 1.0).alias("actual"),
+    )
+
+
+def linear_probability(model) -> Column:
+    """The fitted pipeline's probability of the positive class as a column expression.
+
+    Standardisation and the logistic function are written out from the
+    fitted means, deviations, coefficients and intercept, so scoring stays
+    a code-generated expression and no model object is shipped to tasks.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights, intercept = regression.coefficients.toArray(), float(regression.intercept)
+    margin = F.lit(intercept)
+    for name, mean, std, weight in zip(FORECAST_FEATURES, means, stds, weights):
+        if std > 0:
+            margin = margin + F.lit(float(weight)) * (F.col(f"log_{name}") - F.lit(float(mean))) / F.lit(float(std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
