@@ -20,14 +20,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs rely on (UTC, AQE, dynamic overwrite)."""
+    """Apply the session settings the jobs are tuned for (UTC, adaptive execution, pruning)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
@@ -37,8 +36,6 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; labels and post dates are UTC by definition."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def utc(value: datetime | str | None) -> datetime | None:
