@@ -87,7 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     if len(extra) % 2:
         parser.error("parameters come as --name value pairs")
     params = {extra[i].lstrip("-"): _value(extra[i + 1]) for i in range(0, len(extra), 2)}
-    spark = configure(SparkSession.builder.appName(f"postpulse-{known.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"postpulse-{known.job}").config("spark.ui.enabled", "false")
+    spark = configure(builder.getOrCreate())
     result = JOBS[known.job](spark, known.tables_dir, **params)
     if known.out:
         result.write.mode("errorifexists").parquet(known.out)

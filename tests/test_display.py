@@ -45,6 +45,7 @@ def test_non_finite_numbers_become_zero(spark):
     assert got == [0.0, 0.0, 0.0, 0.0, 1.5]
 
 
+# A made-up glossary excerpt for the test.
 GLOSSARY = {
     "social": "réseau social", "media": "média", "changes": "change", "a": "un", "to": "à", "high": "haut",
 }

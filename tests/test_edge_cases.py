@@ -14,7 +14,7 @@ from postpulse.operators.window import trailing_window
 AS_OF = "2024-01-31T00:00:00Z"
 DAY = datetime(2024, 1, 30)
 
-# title, posts, first post time, spacing, score of each post
+# Made-up posts for the test: title, posts, first post time, spacing, score of each post.
 GROUPS = [
     ("Solar panel record", 5, DAY.replace(hour=21), timedelta(minutes=30), 440),
     ("Rail strike ends", 5, DAY.replace(hour=22), timedelta(0), 190),
