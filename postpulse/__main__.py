@@ -32,6 +32,7 @@ JOBS = {
     "timeline": reports.timeline,
     "source_distribution": reports.source_distribution,
     "category_distribution": reports.category_distribution,
+    "source_category_matrix": reports.source_category_matrix,
     "table_counts": reports.table_counts,
     "dashboard_stats": reports.dashboard_stats,
     "active_trends": reports.active_trends,

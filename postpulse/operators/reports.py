@@ -63,6 +63,19 @@ def source_distribution(posts: DataFrame) -> DataFrame:
     )
 
 
+def source_category_matrix(posts: DataFrame) -> DataFrame:
+    """Post count and summed score per (source, category) pair; nulls are their own groups.
+
+    The cross-tab behind a combined breakdown panel: its counts sum to the
+    source distribution over categories and to the category distribution
+    over sources.
+    """
+    return posts.groupBy("source", "category").agg(
+        F.count(F.lit(1)).alias("count"),
+        score_or_zero(F.col("engagement.score")).alias("total_engagement"),
+    )
+
+
 def category_distribution(posts: DataFrame) -> DataFrame:
     """Post count per exact category, largest first, then category (null last)."""
     return (

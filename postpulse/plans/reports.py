@@ -24,6 +24,11 @@ def source_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.source_distribution(_read(spark, tables_dir, "posts"))
 
 
+def source_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post count and summed score per (source, category) pair over all posts."""
+    return reports.source_category_matrix(_read(spark, tables_dir, "posts"))
+
+
 def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post count per category over all posts, largest first."""
     return reports.category_distribution(_read(spark, tables_dir, "posts"))
