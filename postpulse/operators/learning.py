@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +36,16 @@ def labelled_posts(posts: DataFrame) -> DataFrame:
 
 
 def category_pipeline(smoothing: float = 0.1) -> Pipeline:
-    """Words of title and content, hashed counts weighted by IDF, multinomial Naive Bayes."""
+    """Words of title and content as hashed term counts, multinomial Naive Bayes.
+
+    Training is one aggregation of term counts per label (plus the label
+    index), so it costs two passes over the training posts at any scale.
+    """
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip"),
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=TEXT_FEATURES),
             NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial"),
         ]
     )
