@@ -70,6 +70,7 @@ def classify_categories(posts: DataFrame) -> DataFrame:
 
 
 FORECAST_FEATURES = [
+    "previous_mentions",
     "mentions",
     "total_score",
     "avg_score",
@@ -85,14 +86,22 @@ RISING_STATUSES = ["viral", "rising"]
 
 
 def forecast_examples(posts: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Per (run, title) of each run's window: current metrics and whether the title is viral or
-    rising in the next window of the same length (with the run's minimum mentions).
+    """Per (run, title) of each run's window: current metrics, mentions in the window before, and
+    whether the title is viral or rising in the next window of the same length (with the run's
+    minimum mentions).
 
     ``schedule`` holds ``run_order, run_id, as_of, window_hours, min_mentions``;
     both windows of every run are computed in one pass each over the posts.
     """
     current = replay.run_summaries(replay.run_windows(posts, schedule))
     current = tr.score_topics(current, keys=replay.RUN_KEYS)
+    before = schedule.withColumn(
+        "as_of", F.col("as_of") - F.make_dt_interval(hours=F.col("window_hours").cast("int"))
+    )
+    previous = replay.run_summaries(replay.run_windows(posts, before)).select(
+        "run_order", "title", F.col("mentions").alias("previous_mentions")
+    )
+    current = current.join(previous, ["run_order", "title"], "left")
     nxt_schedule = schedule.withColumn(
         "as_of", F.col("as_of") + F.make_dt_interval(hours=F.col("window_hours").cast("int"))
     )
@@ -109,8 +118,9 @@ def forecast_examples(posts: DataFrame, schedule: DataFrame) -> DataFrame:
         *[
             F.nanvl(F.col(c).cast("double"), F.lit(0.0)).alias(c)
             for c in FORECAST_FEATURES
-            if c not in ("source_count", "community_count")
+            if c not in ("source_count", "community_count", "previous_mentions")
         ],
+        F.coalesce(F.col("previous_mentions"), F.lit(0)).cast("double").alias("previous_mentions"),
         F.size("sources").cast("double").alias("source_count"),
         F.size("subreddits").cast("double").alias("community_count"),
         "label",

@@ -32,3 +32,17 @@ def test_category_classifier_beats_majority_on_held_out_posts(spark, sf001):
     assert accuracy >= 0.85 and accuracy >= majority + 0.3
     held_out = learning.labelled_posts(read_table(spark, sf001, "posts")).where("held_out").count()
     assert n == held_out
+
+
+def test_trend_status_forecast_beats_the_base_rate(spark, sf001):
+    from postpulse.plans import learning as learning_jobs
+
+    scored = learning_jobs.trend_status_forecast(spark, sf001).cache()
+    n = scored.count()
+    assert n > 0
+    assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    positives = scored.where("actual").count()
+    flagged = scored.where("predicted")
+    hits = flagged.where("actual").count()
+    # Titles flagged as about to trend are right more often than a random pick would be.
+    assert flagged.count() > 0 and hits / flagged.count() > positives / n
