@@ -1,0 +1 @@
+"""Column expressions: scoring, tokenising, translation, display formatting and time parsing."""
