@@ -80,3 +80,15 @@ def test_trend_card_fallbacks(spark):
     assert cards[2]["interactions_text"] == "1000.0K"
     assert cards[3]["title_fr"] == "À haut" and cards[3]["status_slug"] == "emergent"
     assert cards[3]["score_text"] == "N/A" and cards[3]["velocity_text"] == "2.3/h"
+
+
+def test_window_prunes_post_date_partitions_of_a_store(spark, sf001, scratch, capsys):
+    from postpulse.sources import posts_store
+
+    posts_store.write_load(read_table(spark, sf001, "posts"), f"{scratch}/posts", "initial")
+    stored = posts_store.read(spark, f"{scratch}/posts")
+    window = trailing_window(stored, "2026-03-15T00:00:00Z", 3)
+    plan = plan_text(window, capsys)
+    scan = [line for line in plan.split("\n") if line.startswith("PartitionFilters")]
+    assert scan and "post_date" in scan[0] and "2026-03-14" in scan[0]
+    assert window.count() == trailing_window(read_table(spark, sf001, "posts"), "2026-03-15T00:00:00Z", 3).count()
