@@ -14,7 +14,7 @@ from postpulse.operators import keywords as kw
 from postpulse.operators import reports
 from postpulse.operators import trends as tr
 from postpulse.operators.window import recent_posts as recent, trailing_window
-from postpulse.session import DEFAULT_AS_OF, use_utc
+from postpulse.session import DEFAULT_AS_OF, materialize, use_utc
 from postpulse.sources.tables import read_table
 
 REPLAY_AS_OF = datetime(2026, 3, 8, tzinfo=timezone.utc)
@@ -97,7 +97,8 @@ def trend_summary(
 ) -> DataFrame:
     """The run's console summary: top 10 trends and top 20 keywords in one table."""
     window = _window(spark, tables_dir, as_of, window_hours, until)
-    summary = tr.summarize_topics(window)
+    # Both halves read one per-title summary, written once to the checkpoint folder.
+    summary = materialize(tr.summarize_topics(window))
     found = tr.trends_from_summary(summary, min_mentions, ordered=False)
     top_words = kw.top_keywords_of(summary, 20)
     return reports.trend_summary(found, top_words)

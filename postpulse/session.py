@@ -83,3 +83,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one job run."""
     return f"{work_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and read it from there, cutting its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the work behind it runs once. Without a checkpoint folder the plan is
+    returned unchanged (its branches then recompute it).
+    """
+    try:
+        configured = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except Exception:
+        configured = False
+    return df.checkpoint(eager=True) if configured else df
