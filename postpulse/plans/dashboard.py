@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.display import json_document
 from postpulse.operators import display, reports
-from postpulse.session import DEFAULT_AS_OF, new_work_dir, use_utc, utc
+from postpulse.session import DEFAULT_AS_OF, materialize, new_work_dir, use_utc, utc
 from postpulse.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ["dataset", "item", "payload"]
@@ -34,12 +34,14 @@ def snapshot_datasets(
     cards = display.trend_cards(store, glossary, 10)
     tags = display.keyword_tags(log, 30)
     hours = reports.ranked(reports.timeline(posts, as_of, 24), F.col("hour").asc())
-    sources = display.global_rank(
-        reports.source_distribution(posts), [F.col("count").desc(), F.col("source").asc_nulls_last()]
-    )
-    categories = display.global_rank(
-        reports.category_distribution(posts), [F.col("count").desc(), F.col("category").asc_nulls_last()]
+    # Both breakdowns come from one (source, category) aggregate, written once.
+    matrix = materialize(reports.source_category_matrix(posts))
+    by_source = matrix.groupBy("source").agg(
+        F.sum("count").cast("bigint").alias("count"), F.sum("total_engagement").cast("bigint").alias("total_engagement")
     )
+    by_category = matrix.groupBy("category").agg(F.sum("count").cast("bigint").alias("count"))
+    sources = display.global_rank(by_source, [F.col("count").desc(), F.col("source").asc_nulls_last()])
+    categories = display.global_rank(by_category, [F.col("count").desc(), F.col("category").asc_nulls_last()])
     parts = [
         _rows("stats", stats, F.lit(1)),
         _rows("trends", cards, F.col("rank")),
