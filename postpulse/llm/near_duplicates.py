@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.texts import broadcast_if_small
+from postpulse.llm.texts import broadcast_if_small, with_computed
 
 WIDTH = 5
 # Sets are linked from a Jaccard similarity of 0.8 on: 5 * common >= 4 * union.
@@ -93,6 +93,7 @@ def _pack(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pd.DataFrame
         rows.append(
             {
                 "bucket": bucket,
+                "buckets": buckets,
                 "shingles": short(single[part]).tobytes(),
                 "owners": owners[part].tobytes(),
                 "known": short(known[known_bucket == bucket]).tobytes(),
@@ -113,14 +114,23 @@ def _count_shared(frame: pd.DataFrame) -> pd.DataFrame:
     shared = np.append(same, False) | np.append(False, same) if len(shingles) else np.zeros(0, bool)
     shared |= np.isin(shingles, known)
     ids, counts = np.unique(owners[shared], return_counts=True)
+    ids, counts = np.append(ids, joined("settled", "i8")), np.append(counts, joined("counts", "i8"))
+    part = ids % int(frame["buckets"].iloc[0])
     return pd.DataFrame(
-        {
-            "doc_id": np.append(ids, joined("settled", "i8")),
-            "shared": np.append(counts, joined("counts", "i8")),
-        }
+        [
+            {"part": p, "ids": ids[part == p].tobytes(), "counts": counts[part == p].tobytes()}
+            for p in np.unique(part)
+        ],
+        columns=["part", "ids", "counts"],
     )
 
 
+def _add_up(frame: pd.DataFrame) -> pd.DataFrame:
+    ids, where = np.unique(np.frombuffer(b"".join(frame["ids"]), "i8"), return_inverse=True)
+    counts = np.frombuffer(b"".join(frame["counts"]), "i8")
+    return pd.DataFrame({"doc_id": ids, "shared": np.bincount(where, counts, len(ids)).astype(np.int64)})
+
+
 def shared_counts(sets: DataFrame, total: int, part: float = 1.0) -> DataFrame:
     """``doc_id`` and ``shared``: how many of a set's first shingles other sets have among theirs.
 
@@ -145,12 +155,13 @@ def shared_counts(sets: DataFrame, total: int, part: float = 1.0) -> DataFrame:
 
     return (
         sets.mapInPandas(
-            pack, "bucket int, shingles binary, owners binary, known binary, settled binary, counts binary"
+            pack,
+            "bucket int, buckets int, shingles binary, owners binary, known binary, settled binary, counts binary",
         )
         .groupBy("bucket")
-        .applyInPandas(_count_shared, "doc_id long, shared long")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInPandas(_count_shared, "part int, ids binary, counts binary")
+        .groupBy("part")
+        .applyInPandas(_add_up, "doc_id long, shared long")
     )
 
 
@@ -172,50 +183,49 @@ def _commonness(sets: DataFrame) -> np.ndarray:
 
 
 def _prefixes(sets: DataFrame, commonness: np.ndarray) -> DataFrame:
-    """The first fifth of every set and one shingle more, with the least common first."""
+    """The first fifth of every set and one shingle more, with the least common first.
+
+    ``standing`` is the mean commonness of the whole set.
+    """
     shared = sets.sparkSession.sparkContext.broadcast(commonness)
 
     def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            prefixes = []
+            prefixes, standing = [], []
             for shingles in frame["shingles"]:
                 common = shared.value[shingles & (COMMONNESS_SLOTS - 1)]
+                standing.append(float(np.mean(common)))
                 order = np.lexsort((shingles, common))
                 prefixes.append(shingles[order[: len(shingles) // 5 + 1]])
-            yield frame[["doc_id", "n", "reach"]].assign(prefix=prefixes)
+            yield frame[["doc_id", "n", "reach"]].assign(standing=standing, prefix=prefixes)
 
     return sets.select("doc_id", "n", "reach", "shingles").mapInPandas(
-        first, "doc_id long, n long, reach long, prefix array<long>"
+        first, "doc_id long, n long, reach long, standing double, prefix array<long>"
     )
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+SIMILAR = "5 * common >= 4 * (size(of_a) + size(of_b) - common)"
+
+
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with both sets and the size of what they have in ``common``."""
     pairs = pairs.checkpoint()
     side = lambda name: sets.join(
         broadcast_if_small(pairs.select(F.col(name).alias("doc_id")).distinct()), "doc_id", "left_semi"
     ).select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        side("a")
-        .join(broadcast_if_small(pairs), "a")
-        .join(side("b"), "b")
-        .where(5 * common >= 4 * (F.size("of_a") + F.size("of_b") - common))
-        .select("a", "b")
-        .checkpoint()
-    )
+    both = side("a").join(broadcast_if_small(pairs), "a").join(side("b"), "b")
+    return with_computed(both, {"common": F.size(F.array_intersect("of_a", "of_b"))})
 
 
-def _link_to_leaders(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of documents to the one, among those with common shingles, whose text is the most shared.
+def _leaders(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document's leader: of those it has a shingle in common with, the one with the most common shingles.
 
     In a large family of near copies that is the text they stem from, so most
-    members are settled by one comparison each.
+    members are settled by one comparison each. Returns ``doc_id``, ``leader``,
+    ``common``, ``outside`` (the shingles the leader lacks) and ``linked``.
     """
     few = prefixes.select(
-        "doc_id",
-        (F.col("reach") / F.col("n")).alias("standing"),
-        F.explode(F.slice("prefix", 1, LEADER_SHINGLES)).alias("shingle"),
+        "doc_id", "standing", F.explode(F.slice(F.reverse("prefix"), 1, LEADER_SHINGLES)).alias("shingle")
     )
     leaders = few.groupBy("shingle").agg(
         F.max(F.struct("standing", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("members")
@@ -227,61 +237,120 @@ def _link_to_leaders(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
         .count()
         .groupBy("doc_id")
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+        .checkpoint()
+    )
+    # A leader may have a leader of its own. Its standing is higher, so the chain ends at the family's head.
+    heads = choices
+    for _ in range(2):
+        above = heads.select(F.col("doc_id").alias("leader"), F.col("leader").alias("head"))
+        heads = (
+            heads.join(above, "leader", "left")
+            .select("doc_id", F.coalesce("head", "leader").alias("leader"))
+            .checkpoint()
+        )
+    pairs = choices.unionByName(heads).distinct().selectExpr("doc_id as a", "leader as b")
+    best = F.max(
+        F.struct(
+            F.col("common").cast("long").alias("common"),
+            F.col("b").alias("leader"),
+            F.array_except("of_a", "of_b").alias("outside"),
+            F.expr(SIMILAR).alias("linked"),
+        )
     )
-    return _verify(choices.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), sets)
+    return (
+        _compare(pairs, sets)
+        .where("2 * common >= size(of_a)")
+        .groupBy(F.col("a").alias("doc_id"))
+        .agg(best.alias("best"))
+        .select("doc_id", "best.*")
+        .checkpoint()
+    )
+
 
+def _open_pairs(prefixes: DataFrame, leaders: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pairs that may be similar and aren't yet known to be connected.
 
-def _open_pairs(prefixes: DataFrame, settled: DataFrame) -> DataFrame:
-    """Pairs that share a prefix shingle, may be similar, and aren't yet known to be connected.
+    Similar documents share a prefix shingle, and have no more in common than the
+    ``reach`` of either. Under one leader more is known: unless they share a
+    shingle that the leader lacks, they have no more in common than either has with the leader. So every
+    document is looked up by its prefix and by what its leader lacks.
 
-    Members of the same size and reach are one group at a shingle. Groups are
-    paired first; only the groups that may be similar and aren't wholly in one component are
-    expanded to their members.
+    Members with the same leader, size and bounds are one group at a shingle.
+    Groups are paired first; only those that may be similar and aren't wholly in one
+    component are expanded to their members.
     """
+    outside = F.coalesce("outside", F.array().cast("array<bigint>"))
+    lookups = F.concat(
+        F.transform(
+            F.array_except("prefix", outside),
+            lambda shingle: F.struct(shingle.alias("shingle"), F.lit(True).alias("inside")),
+        ),
+        F.transform(
+            outside, lambda shingle: F.struct(shingle.alias("shingle"), F.lit(False).alias("inside"))
+        ),
+    )
     members = (
-        prefixes.join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        prefixes.join(leaders, "doc_id", "left")
+        .join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
-            "doc_id", "n", "reach", F.coalesce("component", "doc_id").alias("component"),
-            F.explode("prefix").alias("shingle"),
+            "doc_id",
+            "n",
+            "reach",
+            F.coalesce("leader", "doc_id").alias("leader"),
+            F.coalesce("common", "n").alias("common"),
+            F.coalesce("component", "doc_id").alias("component"),
+            F.inline(lookups),
         )
+        .withColumn("kin", F.xxhash64("leader", "inside", "n", "reach", "common"))
     )
-    mixed = (
-        members.groupBy("shingle")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        .where("first < last")
-        .select("shingle")
-    )
+    span = [F.min("component").alias("first"), F.max("component").alias("last")]
+    mixed = members.groupBy("shingle").agg(*span).where("first < last").select("shingle")
     members = members.join(mixed, "shingle").checkpoint()
-    groups = members.groupBy("shingle", "n", "reach").agg(
-        F.min("component").alias("first"), F.max("component").alias("last")
-    )
-    x, y = groups.alias("x"), groups.alias("y")
-    similar = F.expr("9 * least(x.reach, y.reach) >= 4 * (x.n + y.n)")
-    apart = F.expr("x.first <> y.first or x.last <> y.last or x.first <> x.last")
-    ordered = F.expr("(x.n, x.reach) <= (y.n, y.reach)")
-    group_pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & similar & apart & ordered).select(
-        "x.shingle",
-        F.col("x.n").alias("n"),
-        F.col("x.reach").alias("reach"),
-        F.col("y.n").alias("other_n"),
-        F.col("y.reach").alias("other_reach"),
+    groups = members.groupBy("shingle", "kin", "leader", "inside", "n", "reach", "common").agg(*span)
+    pairs = groups.alias("x").join(
+        groups.alias("y"),
+        F.expr(
+            """x.shingle = y.shingle and x.kin <= y.kin
+            and (x.first <> y.first or x.last <> y.last or x.first <> x.last)
+            and 9 * least(x.reach, y.reach) >= 4 * (x.n + y.n)
+            and (x.leader <> y.leader or not x.inside or not y.inside
+                 or 9 * least(x.common, y.common) >= 4 * (x.n + y.n))"""
+        ),
     )
     others = members.select(
         "shingle",
-        F.col("n").alias("other_n"),
-        F.col("reach").alias("other_reach"),
+        F.col("kin").alias("other_kin"),
         F.col("doc_id").alias("other"),
         F.col("component").alias("other_component"),
     )
     return (
-        members.join(group_pairs, ["shingle", "n", "reach"])
-        .join(others, ["shingle", "other_n", "other_reach"])
+        members.select("shingle", "kin", "doc_id", "component")
+        .join(pairs.selectExpr("x.shingle", "x.kin", "y.kin as other_kin"), ["shingle", "kin"])
+        .join(others, ["shingle", "other_kin"])
         .where("component <> other_component")
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
         .distinct()
     )
 
 
+def _merge(settled: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links; these are followed between whole components."""
+    of = lambda name: settled.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    between = (
+        links.join(of("a"), "a", "left")
+        .join(of("b"), "b", "left")
+        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+        .distinct()
+    )
+    merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("root"))
+    alone = merged.join(settled, merged["component"] == settled["node"], "left_anti")
+    return (
+        settled.join(merged, "component", "left")
+        .select("node", F.coalesce("root", "component").alias("component"))
+        .unionByName(alone.select(F.col("component").alias("node"), F.col("root").alias("component")))
+    )
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable over links, for every document.
 
@@ -321,9 +390,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     prefixes = _prefixes(sets, _commonness(sets)).checkpoint()
-    links = _link_to_leaders(prefixes, sets)
-    links = links.unionByName(_verify(_open_pairs(prefixes, connected_components(links)), sets))
-    components = connected_components(links)
+    leaders = _leaders(prefixes, sets)
+    settled = connected_components(leaders.where("linked").selectExpr("doc_id as a", "leader as b"))
+    compared = _compare(_open_pairs(prefixes, leaders.drop("linked"), settled), sets)
+    components = _merge(settled, compared.where(SIMILAR).select("a", "b").checkpoint())
     return (
         summary.join(same, ["n_shingles", "content"], "left")
         .join(components, F.col("first_id") == F.col("node"), "left")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^ \t-\r]+")
-CACHED_WORDS = 400_000
+CACHED_PIECES = 800_000
 END_ID = 1
 
 # Small row groups and pages let a reader skip to the documents it wants by the page index on doc_id.
@@ -30,38 +32,60 @@ FORMAT = {
 }
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(vocabulary), {}
+# Byte-level vocabularies write visible Latin-1 characters as themselves, and other bytes as U+0100 and up.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {
+    byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)
+}
 
 
-def encode_texts(texts: list[str | None], vocabulary: str) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers; a null text has none.
+class PieceEncoder:
+    """Encodes texts with a tokenizer file, remembering the ids of every piece it has met.
 
-    The vocabulary must drop white space and never join what it separates, so a
-    text's ids are those of its words in turn. Each process encodes a word
-    once and remembers it.
+    Tokenizers that lower-case a text and then cut it into pieces by one pattern, each a
+    word of its own to the vocabulary, are applied piece by piece: most
+    pieces recur. All others encode whole texts.
     """
-    tokenizer, known = _tokenizer(vocabulary)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    encoded = []
-    for text in texts:
-        words = WORD.findall(text or "")
-        new = [word for word in set(words) if word not in known]
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            result = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.asarray(result.ids, "<u4")
-            owner = np.asarray(result.word_ids, np.int64)
-            ends = np.searchsorted(owner, np.arange(len(some) + 1))
-            for i, word in enumerate(some):
-                known[word] = ids[ends[i] : ends[i + 1]].tobytes()
-        encoded.append(b"".join([known[word] for word in words]))
-    return encoded
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_str(vocabulary)
+        parts = json.loads(vocabulary)
+        self.special = [token["content"] for token in parts["added_tokens"]]
+        steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
+        cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        by_piece = steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+        # Tokenizers don't count the separators U+001C to U+001F as white space.
+        self.pattern = (
+            regex.compile(cuts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+            if by_piece and cuts[0]["invert"]
+            else None
+        )
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers; a null text has none."""
+        text = text or ""
+        if not self.pattern or any(token in text for token in self.special):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # The tokenizer lower-cases letter by letter, without Greek's special form at the end of words.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        pieces = self.pattern.findall(text)
+        new = list(set(pieces).difference(self.known))
+        if len(self.known) > CACHED_PIECES:
+            self.known, new = {}, list(set(pieces))
+        for piece in new:
+            letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.whole.model.tokenize(letters)]
+            self.known[piece] = array("I", ids).tobytes()
+        return b"".join([self.known[piece] for piece in pieces])
+
+
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: str) -> PieceEncoder:
+    return PieceEncoder(vocabulary)
 
 
 def write_tokens(docs: DataFrame, location: str, vocabulary_file: str, end_id: int = END_ID) -> None:
@@ -76,10 +100,11 @@ def write_tokens(docs: DataFrame, location: str, vocabulary_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                ids = [x + end for x in encode_texts(some.column(2).to_pylist(), vocabulary.value)]
+                ids = [encoder.encode(text) + end for text in some.column(2).to_pylist()]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
