@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
 from array import array
@@ -17,7 +18,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CACHED_PIECES = 800_000
+# Words and pieces that a process remembers.
+CACHED = 500_000
+# Python splits at these, tokenizers don't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 END_ID = 1
 
 # Small row groups and pages let a reader skip to the documents it wants by the page index on doc_id.
@@ -57,13 +61,14 @@ class PieceEncoder:
         steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
         by_piece = steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
-        # Tokenizers don't count the separators U+001C to U+001F as white space.
         self.pattern = (
             regex.compile(cuts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
             if by_piece and cuts[0]["invert"]
             else None
         )
-        self.known: dict[str, bytes] = {}
+        self.model = self.whole.model
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit numbers; a null text has none."""
@@ -72,15 +77,22 @@ class PieceEncoder:
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # The tokenizer lower-cases letter by letter, without Greek's special form at the end of words.
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        pieces = self.pattern.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) > CACHED_PIECES:
-            self.known, new = {}, list(set(pieces))
-        for piece in new:
+        words = text.split() if not SEPARATORS.search(text) else [text]
+        if len(self.words) > CACHED:
+            self.words.clear()
+        for word in set(words).difference(self.words):
+            self.words[word] = b"".join([self._piece(piece) for piece in self.pattern.findall(word)])
+        return b"".join([self.words[word] for word in words])
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) > CACHED:
+                self.pieces.clear()
             letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = [token.id for token in self.whole.model.tokenize(letters)]
-            self.known[piece] = array("I", ids).tobytes()
-        return b"".join([self.known[piece] for piece in pieces])
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            self.pieces[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
