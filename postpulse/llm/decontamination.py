@@ -44,10 +44,11 @@ def with_template(df: DataFrame, text: str = "text") -> DataFrame:
     def placeholder(pair: Column, at: Column) -> Column:
         word, plain, before = pair["word"], pair["plain"], F.get("template__pairs", at - 1)
         return (
-            F.when(plain.rlike(NUMERIC), F.lit(NUMBER))
+            # Digits and signs sort before ':', so most words are spared the pattern.
+            F.when((plain < ":") & plain.rlike(NUMERIC), F.lit(NUMBER))
             .when(plain.isin(UNITS) & F.coalesce(before["plain"].rlike(NUMERIC), F.lit(False)), F.lit(UNIT))
             .when(
-                (word != F.lower(word))
+                ~F.contains(word, plain)
                 & word.rlike(r"^\P{L}*\p{Lu}\p{Ll}")
                 & F.coalesce(~before["word"].rlike(r"[.!?:]\P{L}*$"), F.lit(False)),
                 F.lit(NAME),

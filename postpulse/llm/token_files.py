@@ -8,7 +8,7 @@ import re
 import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Words and pieces that a process remembers.
-CACHED = 500_000
+CACHED = 800_000
 # Python splits at these, tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 END_ID = 1
@@ -43,6 +43,19 @@ BYTE_LETTERS = {
 }
 
 
+class Remembered(dict):
+    """Results of a function by argument, started afresh when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        self[key] = value = self.function(key)
+        return value
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of every piece it has met.
 
@@ -67,8 +80,8 @@ class PieceEncoder:
             else None
         )
         self.model = self.whole.model
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = Remembered(self._encode_word)
+        self.pieces = Remembered(self._encode_piece)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit numbers; a null text has none."""
@@ -78,21 +91,14 @@ class PieceEncoder:
         # The tokenizer lower-cases letter by letter, without Greek's special form at the end of words.
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         words = text.split() if not SEPARATORS.search(text) else [text]
-        if len(self.words) > CACHED:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self.words[word] = b"".join([self._piece(piece) for piece in self.pattern.findall(word)])
-        return b"".join([self.words[word] for word in words])
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) > CACHED:
-                self.pieces.clear()
-            letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-            self.pieces[piece] = ids
-        return ids
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(word)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
 
 @lru_cache(maxsize=2)
