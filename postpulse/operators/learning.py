@@ -8,7 +8,7 @@ logistic regression iterates over a small, cached per-title feature table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,8 @@ def classify_categories(posts: DataFrame) -> DataFrame:
     finally:
         train.unpersist()
     labels = model.stages[0].labels
-    predicted = model.transform(data.where("held_out"))
+    # Without the label index, which skips categories that training never saw.
+    predicted = PipelineModel(model.stages[1:]).transform(data.where("held_out"))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return to_label.transform(predicted).select("post_id", "predicted", "label")
 

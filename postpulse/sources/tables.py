@@ -38,8 +38,12 @@ def read_parquet(spark: SparkSession, schema: T.StructType, *paths: str, keep: t
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A named table of a tables folder, with its declared schema."""
-    return read_parquet(spark, schemas.TABLES[name], table_path(tables_dir, name))
+    """A named table of a tables folder, with its declared schema.
+
+    Posts stored by date keep ``post_date``, so time filters prune whole days.
+    """
+    keep = ("post_date",) if name == "posts" else ()
+    return read_parquet(spark, schemas.TABLES[name], table_path(tables_dir, name), keep=keep)
 
 
 def read_posts(spark: SparkSession, *paths: str) -> DataFrame:
@@ -58,7 +62,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

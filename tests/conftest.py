@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder with the test tables")
     return root
 
 

@@ -75,6 +75,12 @@ def test_global_rank_is_consecutive(spark):
     assert sorted((r["rank"], r["v"]) for r in ranked) == [(i + 1, 999 - i) for i in range(1000)]
 
 
+def test_global_rank_of_a_large_shuffled_table(spark, scratch):
+    spark.range(0, 400_000).select((F.col("id") * 7919 % 400_000).alias("v")).repartition(9).write.parquet(f"{scratch}/t")
+    ranked = display.global_rank(spark.read.parquet(f"{scratch}/t"), [F.col("v").asc()])
+    assert ranked.count() == 400_000 and ranked.where("rank <> v + 1").count() == 0
+
+
 def test_normalize_timestamp(spark):
     from postpulse.functions.times import normalize_timestamp
 
