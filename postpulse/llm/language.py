@@ -118,12 +118,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     'und' with score 0, and so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, int] = {}
+    # A known word's row: its summed scores for each language, then its number of subwords.
+    table = np.zeros((0, len(model.languages) + 1))
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        out = []
+        nonlocal table
+        model, out = shared.value, []
         for text in texts:
             words = WORD.findall((text or "").lower())
             if not words or not model.languages:
@@ -132,9 +134,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if len(known) > CACHED_WORDS:
                 known.clear()
             for word in set(words).difference(known):
+                if len(known) == len(table):
+                    table = np.concatenate([table, np.zeros((len(table) + 4096, table.shape[1]))])
                 buckets = subwords(word)
-                known[word] = np.append(model.scores[buckets].sum(0), len(buckets))
-            total = np.sum([known[word] for word in words], axis=0)
+                table[len(known), :-1] = model.scores[buckets].sum(0)
+                table[len(known), -1] = len(buckets)
+                known[word] = len(known)
+            total = table[[known[word] for word in words]].sum(0)
             chances = _softmax(total[:-1] / total[-1] + model.bias)
             best = int(chances.argmax())
             out.append((model.languages[best], float(chances[best]), bool(chances[best] >= model.least_score)))
