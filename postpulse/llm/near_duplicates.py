@@ -275,21 +275,25 @@ def _open_pairs(prefixes: DataFrame, leaders: DataFrame, settled: DataFrame) ->
     shingle that the leader lacks, they have no more in common than either has with the leader. So every
     document is looked up by its prefix and by what its leader lacks.
 
-    Members with the same leader, size and bounds are one group at a shingle.
+    Two documents with the same lookup right before a shared one have met there already,
+    so near copies meet at the first of many shared shingles. What the leader lacks is looked up
+    first: a pair that the leader's bound rules out at one lookup is ruled out at all later ones.
+
+    Members with the same leader, size, bounds and lookup before are one group at a shingle.
     Groups are paired first; only those that may be similar and aren't wholly in one
     component are expanded to their members.
     """
     outside = F.coalesce("outside", F.array().cast("array<bigint>"))
     lookups = F.concat(
         F.transform(
-            F.array_except("prefix", outside),
-            lambda shingle: F.struct(shingle.alias("shingle"), F.lit(True).alias("inside")),
+            outside, lambda shingle: F.struct(shingle.alias("shingle"), F.lit(False).alias("inside"))
         ),
         F.transform(
-            outside, lambda shingle: F.struct(shingle.alias("shingle"), F.lit(False).alias("inside"))
+            F.array_except("prefix", outside),
+            lambda shingle: F.struct(shingle.alias("shingle"), F.lit(True).alias("inside")),
         ),
     )
-    members = (
+    members = with_computed(
         prefixes.join(leaders, "doc_id", "left")
         .join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
@@ -299,18 +303,31 @@ def _open_pairs(prefixes: DataFrame, leaders: DataFrame, settled: DataFrame) ->
             F.coalesce("leader", "doc_id").alias("leader"),
             F.coalesce("common", "n").alias("common"),
             F.coalesce("component", "doc_id").alias("component"),
-            F.inline(lookups),
-        )
-        .withColumn("kin", F.xxhash64("leader", "inside", "n", "reach", "common"))
+            "prefix",
+            "outside",
+        ),
+        {"lookups": lookups},
+    )
+    with_before = F.transform(
+        "lookups",
+        lambda lookup, at: F.struct(
+            lookup["shingle"].alias("shingle"),
+            lookup["inside"].alias("inside"),
+            F.get("lookups", at - 1)["shingle"].alias("before"),
+        ),
     )
+    members = members.select(
+        "doc_id", "n", "reach", "leader", "common", "component", F.inline(with_before)
+    ).withColumn("kin", F.xxhash64("leader", "inside", "n", "reach", "common", "before"))
     span = [F.min("component").alias("first"), F.max("component").alias("last")]
     mixed = members.groupBy("shingle").agg(*span).where("first < last").select("shingle")
     members = members.join(mixed, "shingle").checkpoint()
-    groups = members.groupBy("shingle", "kin", "leader", "inside", "n", "reach", "common").agg(*span)
+    groups = members.groupBy("shingle", "kin", "leader", "inside", "n", "reach", "common", "before").agg(*span)
     pairs = groups.alias("x").join(
         groups.alias("y"),
         F.expr(
             """x.shingle = y.shingle and x.kin <= y.kin
+            and (x.before is null or y.before is null or x.before <> y.before)
             and (x.first <> y.first or x.last <> y.last or x.first <> x.last)
             and 9 * least(x.reach, y.reach) >= 4 * (x.n + y.n)
             and (x.leader <> y.leader or not x.inside or not y.inside
