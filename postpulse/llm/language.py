@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,22 +13,33 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.texts import bounded_sample
 
-WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 14
 DIMENSIONS = 16
-CACHED_WORDS = 300_000
 UNKNOWN = "und"
+# Whether each code point is a letter; all others only separate words.
+IS_LETTER = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool)
+MARK = ord("<")
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word's runs of two to four letters, with marks at both ends."""
-    marked = f"<{word}>".encode("utf-32-le")
-    size = len(marked) // 4
-    return [
-        zlib.crc32(marked[4 * i : 4 * (i + n)]) % BUCKETS
-        for n in (2, 3, 4)
-        for i in range(size - n + 1)
-    ]
+def subword_counts(text: str | None) -> np.ndarray:
+    """How many subwords of a text fall into each bucket; all zero for a text without letters.
+
+    Subwords are the runs of two to four characters in a word with a mark at both ends.
+    """
+    letters = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), "<u4")
+    is_letter = IS_LETTER[letters]
+    letters = np.where(is_letter, letters, np.uint32(MARK))
+    whole = {
+        2: is_letter[:-1] | is_letter[1:],
+        3: is_letter[1:-1],
+        4: is_letter[1:-2] & is_letter[2:-1],
+    }
+    counts, runs = np.zeros(BUCKETS, np.int64), letters
+    for length, inside_word in whole.items():
+        runs = runs[:-1] * np.uint32(0x01000193) ^ letters[length - 1 :]
+        buckets = (runs * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(BUCKETS)
+        counts += np.bincount(buckets[inside_word], minlength=BUCKETS)
+    return counts
 
 
 def _features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,9 +47,7 @@ def _features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for row_id, text, lang in zip(frame["doc_id"], frame["text"], frame["lang"]):
-            counts = np.zeros(BUCKETS)
-            for word in WORD.findall((text or "").lower()):
-                np.add.at(counts, subwords(word), 1)
+            counts = subword_counts(text)
             used = np.flatnonzero(counts)
             if len(used):
                 rows.append((row_id, lang, used.tolist(), (counts[used] / counts.sum()).tolist()))
@@ -118,30 +126,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     'und' with score 0, and so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    known: dict[str, int] = {}
-    # A known word's row: its summed scores for each language, then its number of subwords.
-    table = np.zeros((0, len(model.languages) + 1))
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        nonlocal table
         model, out = shared.value, []
         for text in texts:
-            words = WORD.findall((text or "").lower())
-            if not words or not model.languages:
+            counts = subword_counts(text)
+            if not model.languages or not counts.any():
                 out.append((UNKNOWN, 0.0, False))
                 continue
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in set(words).difference(known):
-                if len(known) == len(table):
-                    table = np.concatenate([table, np.zeros((len(table) + 4096, table.shape[1]))])
-                buckets = subwords(word)
-                table[len(known), :-1] = model.scores[buckets].sum(0)
-                table[len(known), -1] = len(buckets)
-                known[word] = len(known)
-            total = table[[known[word] for word in words]].sum(0)
-            chances = _softmax(total[:-1] / total[-1] + model.bias)
+            chances = _softmax(counts @ model.scores / counts.sum() + model.bias)
             best = int(chances.argmax())
             out.append((model.languages[best], float(chances[best]), bool(chances[best] >= model.least_score)))
         return pd.DataFrame(out, columns=["lang_pred", "score", "accepted"])
