@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import replay
 from postpulse.operators import trends as tr
+from postpulse.session import materialize
 
 # Hashed vocabulary size for title and content terms.
 TEXT_FEATURES = 1 << 16
@@ -89,7 +90,8 @@ RISING_STATUSES = ["viral", "rising"]
 def forecast_examples(posts: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per (run, title) of each run's window: current metrics, mentions in the window before, and
     whether the title is viral or rising in the next window of the same length (with the run's
-    minimum mentions).
+    minimum mentions). ``outcome_at`` is the end of that next window; the label is null where it
+    lies after the latest post, as the outcome isn't known yet.
 
     ``schedule`` holds ``run_order, run_id, as_of, window_hours, min_mentions``;
     both windows of every run are computed in one pass each over the posts.
@@ -110,7 +112,13 @@ def forecast_examples(posts: DataFrame, schedule: DataFrame) -> DataFrame:
     label = upcoming.where(F.col("status").isin(RISING_STATUSES)).select(
         "run_order", "title", F.lit(1.0).alias("label")
     )
-    examples = current.join(label, ["run_order", "title"], "left").na.fill({"label": 0.0})
+    outcomes = nxt_schedule.select("run_order", F.col("as_of").alias("outcome_at"))
+    latest = posts.select(F.max("timestamp")).scalar()
+    examples = (
+        current.join(label, ["run_order", "title"], "left")
+        .join(outcomes, "run_order")
+        .withColumn("label", F.when(F.col("outcome_at") <= latest, F.coalesce("label", F.lit(0.0))))
+    )
     return examples.select(
         "run_order",
         "run_id",
@@ -124,6 +132,7 @@ def forecast_examples(posts: DataFrame, schedule: DataFrame) -> DataFrame:
         F.coalesce(F.col("previous_mentions"), F.lit(0)).cast("double").alias("previous_mentions"),
         F.size("sources").cast("double").alias("source_count"),
         F.size("subreddits").cast("double").alias("community_count"),
+        "outcome_at",
         "label",
     ).na.fill(0.0, subset=FORECAST_FEATURES)
 
@@ -163,18 +172,23 @@ def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFra
     """Train on the earlier runs, predict for the later ones (a time-ordered hold-out).
 
     Returns one row per (run, title) of the held-out runs with the predicted
-    probability of becoming viral or rising, the prediction and the outcome.
+    probability of becoming viral or rising, the prediction and the outcome
+    (null while unknown). Only runs whose outcome was known when the first
+    held-out run took place are learned from.
     """
+    examples = materialize(examples)
     runs = examples.select("run_order").distinct()
     cut = runs.approxQuantile("run_order", [train_fraction], 0.0)[0]
     prepared = _log_features(examples)
-    train = balanced(prepared.where(F.col("run_order") <= F.lit(cut))).cache()
+    test = prepared.where(F.col("run_order") > F.lit(cut))
+    first_test = test.select(F.min("as_of")).scalar()
+    known = F.col("label").isNotNull() & (F.col("outcome_at") <= first_test)
+    train = balanced(prepared.where((F.col("run_order") <= F.lit(cut)) & known)).cache()
     try:
         model = forecast_pipeline().fit(train)
     finally:
         train.unpersist()
     probability = linear_probability(model)
-    test = prepared.where(F.col("run_order") > F.lit(cut))
     return test.select(
         "run_id",
         "as_of",

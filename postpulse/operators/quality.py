@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.schemas import POST_COLUMNS
+from postpulse.session import broadcast_if_small, materialize
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
@@ -82,22 +83,15 @@ def repeated_ids(posts: DataFrame) -> DataFrame:
 def rule_violations(posts: DataFrame) -> DataFrame:
     """Every breaking row once per broken rule, all post columns plus ``rule``.
 
-    Rows with a repeated id are found by joining the (already aggregated)
-    set of repeated ids back to the posts; adaptive execution splits a
-    heavily repeated id across tasks.
+    The row rules need no exchange. Repeated ids are found from the id column
+    alone; only rows that carry one are then taken from the posts.
     """
-    checks = row_rules()
-    flagged = posts.select(*POST_COLUMNS).join(
-        repeated_ids(posts).select("post_id", F.lit(True).alias("_repeated")), "post_id", "left"
-    )
-    broken = F.filter(
-        F.array(
-            *[F.when(cond, F.lit(name)) for name, cond in checks.items()],
-            F.when(F.col("_repeated"), F.lit("repeated_post_id")),
-        ),
-        lambda r: r.isNotNull(),
+    rows = posts.select(*POST_COLUMNS)
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules().items()]))
+    repeated = broadcast_if_small(materialize(repeated_ids(posts).select("post_id")))
+    return rows.select("*", F.explode(broken).alias("rule")).unionByName(
+        rows.join(repeated, "post_id", "left_semi").withColumn("rule", F.lit("repeated_post_id"))
     )
-    return flagged.select(*POST_COLUMNS, F.explode(broken).alias("rule"))
 
 
 def rule_counts(posts: DataFrame) -> DataFrame:

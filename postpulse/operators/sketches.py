@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.session import materialize
+
 SUMMARY = T.StructType(
     [
         T.StructField("item", T.StringType()),
@@ -84,7 +86,8 @@ def frequent_items(values: DataFrame, column: str, phi: float = 0.001, eps: floa
     summaries = values.select(F.col(column).cast("string").alias(column)).mapInPandas(
         summarize_partition(column, k), SUMMARY
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    # Stored, so that the total and the estimates come from one pass over the values.
+    merged = materialize(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")))
     total = merged.where("is_total").select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
     estimates = merged.where(~F.col("is_total")).select("item", "count")
     # count >= (phi - eps) * N decided on integers, exactly, as count * den >= num * N.

@@ -1,19 +1,22 @@
 """The dashboard snapshot: all six dashboard datasets for one clock, published together.
 
 Every dataset is computed with the same ``as_of``; the rows of all six are
-unioned into one table of ``dataset, item, payload`` and written in a single
-Spark write, partitioned by dataset. A Spark write commits all of its files
-or none, so readers see the six datasets together or not at all.
+unioned into one table of ``dataset, item, payload`` and written to a folder of
+their own, partitioned by dataset. Only then does a pointer name that folder, and
+readers follow the pointer, so they see the six datasets together or not at all.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.display import json_document
 from postpulse.operators import display, reports
 from postpulse.session import DEFAULT_AS_OF, materialize, new_work_dir, use_utc, utc
+from postpulse.sources.pointers import current_location, record_current
 from postpulse.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ["dataset", "item", "payload"]
@@ -66,10 +69,19 @@ def snapshot_datasets(
     return result.unionByName(timeline_rows).unionByName(source_rows).unionByName(category_rows)
 
 
+def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The six datasets published last under ``out_dir``; no rows before the first."""
+    location = current_location(spark, f"{out_dir}/current")
+    if location is None:
+        return spark.createDataFrame([], "dataset STRING, item INT, payload STRING")
+    stored = spark.read.schema("item INT, payload STRING, dataset STRING").json(location)
+    return stored.select(*SNAPSHOT_COLUMNS)
+
+
 def dashboard_snapshot(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Compute the six datasets for ``as_of``, write them as JSON lines in one commit, and read them back."""
+    """Compute the six datasets for ``as_of``, publish them together as JSON lines, and read them back."""
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "dashboard")
     datasets = snapshot_datasets(
@@ -79,6 +91,7 @@ def dashboard_snapshot(
         read_table(spark, tables_dir, "glossary"),
         as_of,
     )
-    datasets.write.mode("errorifexists").partitionBy("dataset").json(out_dir)
-    stored = spark.read.schema("item INT, payload STRING, dataset STRING").json(out_dir)
-    return stored.select(*SNAPSHOT_COLUMNS)
+    location = f"{out_dir}/versions/{uuid.uuid4().hex}"
+    datasets.write.mode("errorifexists").partitionBy("dataset").json(location)
+    record_current(spark, f"{out_dir}/current", location)
+    return read_snapshot(spark, out_dir)

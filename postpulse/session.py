@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
@@ -61,23 +62,23 @@ def window_bounds(
     return end - timedelta(hours=window_hours), utc(until)
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a session without one gets a folder in its SQL warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs keep stores, snapshots and stream checkpoints.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir``) when one
-    is set, otherwise the SQL warehouse folder. Both are shared by every
+    is set, otherwise one in the SQL warehouse folder. Both are shared by every
     executor, unlike a machine-local temporary folder.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -85,15 +86,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it from there, cutting its lineage.
 
     Used where one intermediate result feeds several branches of a plan, so
-    the work behind it runs once. Without a checkpoint folder the plan is
-    returned unchanged (its branches then recompute it).
+    the work behind it runs once.
     """
-    try:
-        configured = bool(df.sparkSession.sparkContext.getCheckpointDir())
-    except Exception:
-        configured = False
-    return df.checkpoint(eager=True) if configured else df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored narrow table for broadcast if it has at most ``rows`` rows; else leave the join to shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -37,7 +37,7 @@ def test_category_classifier_beats_majority_on_held_out_posts(spark, sf001):
 def test_trend_status_forecast_beats_the_base_rate(spark, sf001):
     from postpulse.plans import learning as learning_jobs
 
-    scored = learning_jobs.trend_status_forecast(spark, sf001).cache()
+    scored = learning_jobs.trend_status_forecast(spark, sf001).where("actual is not null").cache()
     n = scored.count()
     assert n > 0
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
@@ -46,3 +46,19 @@ def test_trend_status_forecast_beats_the_base_rate(spark, sf001):
     hits = flagged.where("actual").count()
     # Titles flagged as about to trend are right more often than a random pick would be.
     assert flagged.count() > 0 and hits / flagged.count() > positives / n
+
+
+def test_dashboard_stays_whole_when_a_write_stops(spark, sf0001, scratch, monkeypatch):
+    import pytest
+
+    from postpulse.plans import dashboard
+
+    before = {tuple(r) for r in dashboard.dashboard_snapshot(spark, sf0001, out_dir=scratch).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(dashboard, "record_current", stop)
+    with pytest.raises(RuntimeError):
+        dashboard.dashboard_snapshot(spark, sf0001, "2026-03-10T00:00:00Z", scratch)
+    assert {tuple(r) for r in dashboard.read_snapshot(spark, scratch).collect()} == before
