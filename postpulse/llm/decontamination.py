@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.texts import broadcast_if_small, window_hashes, with_computed, words
+from postpulse.llm.texts import window_hashes, with_computed, words
+from postpulse.session import broadcast_if_small
 
 WINDOW = 8
 # A document leaks an item that has this share of its windows in one aligned passage.

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.texts import broadcast_if_small, with_computed
+from postpulse.llm.texts import with_computed
+from postpulse.session import broadcast_if_small
 
 WIDTH = 5
 # Sets are linked from a Jaccard similarity of 0.8 on: 5 * common >= 4 * union.

@@ -19,10 +19,11 @@ from postpulse.llm import (
     toxicity,
 )
 from postpulse.llm.texts import word_count
-from postpulse.session import new_work_dir
+from postpulse.session import checkpoint_dir, new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    checkpoint_dir(spark)  # the operators store what they read more than once
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

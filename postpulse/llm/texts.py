@@ -38,11 +38,6 @@ def bounded_sample(keys: DataFrame, by: str, rows: int) -> DataFrame:
     return F.broadcast(keys.orderBy(F.xxhash64(by), by).limit(rows))
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored narrow table for broadcast if it has at most ``rows`` rows; else leave the join to shuffle."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
 def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns that are computed once for each row, replacing any of the same name.
 
