@@ -75,21 +75,30 @@ def _parts(entity: Column) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The replacement of a part, drawn from a keyed digest of its kind, value and attempt."""
+    """The replacement of a part, drawn from a keyed digest of its kind, value and attempt.
+
+    Each further attempt draws a name with one syllable more, and addresses leave the
+    private network for the larger reserved one, so that there is room for all values.
+    """
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 256)
-    number = lambda at: F.conv(F.substring(digest, 6 * at + 1, 6), 16, 10).cast("long")
+    number = lambda at: F.conv(F.substring(digest, 6 * at + 1, F.lit(6)), 16, 10).cast("long")
     long_digest = F.substring(F.repeat(digest, 8), 1, 512)
     digits = F.translate(long_digest, "abcdef", "385274")
     letters = F.translate(digest, "0123456789", "ghijklmnop")
+    network = F.when(attempt == 0, "10").otherwise((240 + number(F.lit(3)) % 16).cast("string"))
     surrogate = (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 5), F.lit(".example")))
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), *((number(i) % 256).cast("string") for i in range(3))))
+        .when(kind == "ip", F.concat_ws(".", network, *((number(F.lit(i)) % 256).cast("string") for i in range(3))))
         .when(kind == "secret", F.rpad(digest, F.length(value), digest))
         .when(kind == "digits", F.rpad(F.substring(digits, 1, 60), F.length(value), "7"))
     )
     for (script, place, gender), ending in ENDINGS.items():
         syllables = F.array(*(F.lit(s) for s in SYLLABLES[script]))
-        name = F.concat(*(F.get(syllables, (number(i) % 32).cast("int")) for i in range(3)), F.lit(ending))
+        drawn = F.transform(
+            F.sequence(F.lit(0), F.least(attempt + 2, F.lit(9))),
+            lambda at: F.get(syllables, (number(at) % 32).cast("int")),
+        )
+        name = F.concat(F.array_join(drawn, ""), F.lit(ending))
         surrogate = surrogate.when(kind == f"{script} {place} {gender}", name)
     return surrogate
 
@@ -98,11 +107,11 @@ def surrogate_table(parts: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct (``kind``, ``value``), no two alike and none equal to an original.
 
     Where two parts of a kind draw the same surrogate, or one draws a value
-    that occurs in the data, the later draws again.
+    that occurs in the data, the later draws again, until none is left.
     """
     table = parts.distinct().withColumn("attempt", F.lit(0))
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
-    for _ in range(64):
+    while True:
         table = table.withColumn("surrogate", _surrogate(kind, value, attempt, key)).checkpoint()
         first = table.groupBy("kind", "surrogate").agg(
             F.min(F.struct("attempt", "value"))["value"].alias("holder"), F.count("*").alias("holders")
@@ -114,12 +123,11 @@ def surrogate_table(parts: DataFrame, key: str) -> DataFrame:
             .checkpoint()
         )
         if clashes.isEmpty():
-            break
+            return table.select("kind", "value", "surrogate")
         moved = F.col("holder").isNotNull() & (F.col("original").isNotNull() | (F.col("holder") != value))
         table = table.join(clashes, ["kind", "surrogate"], "left").select(
             "kind", "value", (attempt + F.coalesce(moved, F.lit(False)).cast("int")).alias("attempt")
         )
-    return table.select("kind", "value", "surrogate")
 
 
 def _rendered(entity: Column, surrogates: Column) -> Column:

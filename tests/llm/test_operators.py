@@ -126,6 +126,12 @@ def test_surrogates_are_consistent(spark, docs):
     assert surrogates.replace_personal_data(docs, "key").select(docs.columns).exceptAll(docs).isEmpty()
 
 
+def test_more_names_than_short_surrogates(spark):
+    names = spark.range(40_000).selectExpr("'latin surname m' as kind", "concat('name', id) as value")
+    table = surrogates.surrogate_table(names, "key")
+    assert (table.count(), table.select("surrogate").distinct().count()) == (40_000, 40_000)
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "more"), (None, None, None, None)]
     schema = "conv_id long, turn long, role string, text string"
