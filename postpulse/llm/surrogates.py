@@ -10,12 +10,36 @@ TITLES = {
     "f": "Mrs Ms Miss Frau Señora Madame Signora госпожа".split(),
 }
 LETTER, NO_LETTER = r"[\p{L}\p{N}]", r"(?<![\p{L}\p{N}])"
+# Dates and spans of years, which are grouped like phone numbers.
+DATE = (
+    r"(?:(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9]|[0-3][0-9][.-][01][0-9][.-](?:19|20)[0-9]{2}"
+    r"|(?:1[89]|20)[0-9]{2}[ -](?:1[89]|20)[0-9]{2})(?![0-9])"
+)
+# Phone numbers. The first two forms have a fixed length, so a number after them stays apart.
+PHONES = (
+    r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    r"(?:\+33[ .-]?(?:\(0\))?|0)[1-9](?:[ .-][0-9]{2}){4}(?![0-9])",
+    # With a country code: at least 6 digits more.
+    r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?"
+    rf"[0-9](?:[0-9]|[ .-](?!{DATE})[0-9](?=[0-9])){{5,13}}(?![0-9])",
+    # With an area code in brackets: at least 6 digits more.
+    rf"\([0-9]{{1,4}}\)[ .-]?[0-9](?:[0-9]|[ .-](?!{DATE})[0-9](?=[0-9])){{5,14}}(?![0-9])",
+    # Otherwise 8 digits or more in groups of at least two, but no decimal fractions.
+    r"(?<![0-9][.,])(?=[0-9]+(?:[ -]|\.[0-9]+[.-])[0-9]{2})"
+    rf"(?!{DATE})[0-9](?:[0-9]|[ .-](?!{DATE})[0-9](?=[0-9])){{7,18}}(?![0-9a-fA-F])",
+)
+IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
+# In order: what a card number and a phone number have in common is a card's.
+NUMBERS = (
+    IP,
+    r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+    r"|(?:[0-9]{4}[ -]){3}[0-9]{1,4}(?:[ -][0-9]{3}(?![ -]?[0-9]))?)(?![0-9])",
+    NO_LETTER + "(?:" + "|".join(PHONES) + ")",
+    r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "phone": NO_LETTER
-    + r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "number": "(?=[+(0-9])(?:" + "|".join(NUMBERS) + ")",
     "secret": NO_LETTER + r"(?=[a-fA-F]*[0-9])[0-9a-fA-F]{24,}(?![\p{L}\p{N}])",
     "person": NO_LETTER
     + "(?:"
@@ -67,7 +91,7 @@ def _parts(entity: Column) -> Column:
     )
     return (
         F.when(entity.contains("@"), F.array(part("email", F.lower(entity))))
-        .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(part("ip", entity)))
+        .when(entity.rlike(f"^(?:{IP})$"), F.array(part("ip", entity)))
         .when(entity.rlike("^[0-9a-fA-F]{24,}$"), F.array(part("secret", F.lower(entity))))
         .when(entity.rlike(r"^\P{L}+$"), F.array(part("digits", _digits(entity))))
         .otherwise(named)

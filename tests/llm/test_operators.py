@@ -132,6 +132,19 @@ def test_more_names_than_short_surrogates(spark):
     assert (table.count(), table.select("surrogate").distinct().count()) == (40_000, 40_000)
 
 
+def test_phone_and_card_numbers_are_replaced_whole(spark):
+    # Numbers made up for the test.
+    numbers = ["06 12 34 56 78", "+33 6 12 34 56 78", "+49 30 1234567", "4111 1111 1111 1111", "4111 1111 1111 1112"]
+    kept = ["on 2023-05-12 10:30", "in 2019-2020", "about 48.856613"]
+    frame = spark.createDataFrame([*enumerate(numbers + kept)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(frame, "key").collect()}
+    shape = lambda text: "".join("0" if char.isdigit() else char for char in text)
+    for i, number in enumerate(numbers):
+        assert shape(found[i]) == shape(number) and found[i][-4:] != number[-4:]
+    assert found[3][:-4] != found[4][:-4]
+    assert [found[len(numbers) + i] for i in range(len(kept))] == kept
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "more"), (None, None, None, None)]
     schema = "conv_id long, turn long, role string, text string"
