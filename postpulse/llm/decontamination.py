@@ -9,8 +9,10 @@ from postpulse.llm.texts import window_hashes, with_computed, words
 from postpulse.session import broadcast_if_small
 
 WINDOW = 8
-# A document leaks an item that has this share of its windows in one aligned passage.
+# A document leaks an item if it holds this share of its words in aligned passages,
 MIN_SHARE = 0.6
+# or so many of its words in one verbatim run.
+MIN_RUN = 20
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 NUMERIC = r"^[+-]?[0-9][0-9.,:/]*%?$"
@@ -66,26 +68,60 @@ def with_template(df: DataFrame, text: str = "text") -> DataFrame:
     ).drop("template__pairs")
 
 
-def _consistent(item: Column, document: Column, template: Column) -> Column:
+def _aligned_words() -> Column:
+    """The item's words that the document has at the same place of the alignment, beside another such word.
+
+    Each has its place ``at`` in the item, its values in ``item`` and ``document``, and whether it is a ``slot``.
+    """
+    equal = lambda at: F.get("item_template", at) == F.get("template", at + F.col("shift"))
+    places = F.filter(
+        F.sequence(F.lit(0), F.size("item_template") - 1),
+        lambda at: equal(at) & (equal(at - 1) | equal(at + 1)),
+    )
+    return F.transform(
+        places,
+        lambda at: F.struct(
+            at.alias("at"),
+            F.get("item_plain", at).alias("item"),
+            F.get("plain", at + F.col("shift")).alias("document"),
+            F.get("item_template", at).isin(NUMBER, UNIT, NAME).alias("slot"),
+        ),
+    )
+
+
+def _consistent(aligned: Column) -> Column:
     """Whether equal slot values of the item always stand for equal values in the document, and unequal for unequal."""
     slots = F.array_distinct(
-        F.filter(
-            F.arrays_zip(item.alias("item"), document.alias("document"), template.alias("template")),
-            lambda word: word["template"].isin(NUMBER, UNIT, NAME),
+        F.transform(
+            F.filter(aligned, lambda word: word["slot"]),
+            lambda word: F.struct(word["item"].alias("item"), word["document"].alias("document")),
         )
     )
     distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda word: word[side])))
     return (F.size(slots) == distinct("item")) & (F.size(slots) == distinct("document"))
 
 
+def _longest_run(aligned: Column) -> Column:
+    """The length of the longest run of words that are the same in item and document."""
+    run = lambda last, now, best: F.struct(last.alias("last"), now.alias("now"), best.alias("best"))
+
+    def follow(state: Column, word: Column) -> Column:
+        now = F.when(word["at"] == state["last"] + 1, state["now"] + 1).otherwise(F.lit(1))
+        return run(word["at"], now, F.greatest(state["best"], now))
+
+    same = F.filter(aligned, lambda word: word["item"] == word["document"])
+    return F.aggregate(same, run(F.lit(-2), F.lit(0), F.lit(0)), follow, lambda state: state["best"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items whose text the document holds, perhaps with other values.
 
-    Returns ``doc_id``, ``item_id``, ``share`` (of the item's eight-word
-    template windows found in order) and ``verbatim`` (no slot differs). A pair
-    needs ``MIN_SHARE`` of the windows, from aligned passages whose slots
-    map one to one. Items of fewer than eight words are too common to tell and
-    match nothing, like null texts. Repeated rows of a document give one pair.
+    Returns ``doc_id``, ``item_id``, ``share`` (of the item's words found in place, leaving
+    out seven, as any pair compared has those) and ``verbatim`` (no slot differs).
+    An eight-word template window in common aligns the two texts; then their words are
+    compared. A pair needs ``MIN_SHARE``, from passages whose slots agree, or
+    ``MIN_RUN`` words in one verbatim run. Items of fewer than eight words are too common to tell
+    and match nothing, like null texts. Repeated rows of a document give one pair.
     """
     items = with_template(benchmark.select("item_id", "text")).select(
         "item_id",
@@ -100,51 +136,58 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", F.posexplode(window_hashes("template", WINDOW)).alias("at", "window"))
         .join(broadcast_if_small(item_windows), "window")
     )
+    has_slots = F.exists("item_template", lambda word: word.isin(NUMBER, UNIT, NAME))
     passages = (
         found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.countDistinct("item_at").alias("windows_found"),
-            F.min("item_at").alias("first"),
-            F.max("item_at").alias("last"),
+        .agg(F.countDistinct("item_at").alias("windows_found"))
+        .join(
+            broadcast_if_small(
+                items.select("item_id", F.size("windows").alias("n_windows"), has_slots.alias("slotted")).checkpoint()
+            ),
+            "item_id",
         )
+        .withColumn("whole", (F.col("windows_found") == F.col("n_windows")) & ~F.col("slotted"))
         .checkpoint()
     )
-    has_slots = F.exists("item_template", lambda word: word.isin(NUMBER, UNIT, NAME))
-    slotted = items.where(has_slots).select("item_id", "item_plain", "item_template")
-    to_compare = passages.join(slotted.select("item_id"), "item_id", "left_semi").checkpoint()
-    length = F.col("last") - F.col("first") + WINDOW
-    aligned = lambda words_, start: F.slice(words_, start, length)
-    compared = (
-        with_template(
-            docs.select("doc_id", "text").join(broadcast_if_small(to_compare), "doc_id")
-        )
-        .join(slotted, "item_id")
-        .select(
-            "doc_id",
-            "item_id",
-            "shift",
-            aligned(F.col("item_plain"), F.col("first") + 1).alias("item"),
-            aligned(F.col("plain"), F.col("first") + F.col("shift") + 1).alias("document"),
-            aligned(F.col("item_template"), F.col("first") + 1).alias("slots"),
-        )
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(
-            F.max(_consistent(F.col("item"), F.col("document"), F.col("slots"))).alias("consistent"),
-            F.max(F.col("item") == F.col("document")).alias("same"),
-        )
+    # A whole copy without slots needs no look at its words.
+    whole = passages.where("whole").select("doc_id", "item_id").distinct()
+    to_compare = (
+        passages.where("not whole")
+        .join(whole, ["doc_id", "item_id"], "left_anti")
+        .select("doc_id", "item_id", "shift")
+        .checkpoint()
+    )
+    texts = docs.select("doc_id", "text").join(
+        broadcast_if_small(to_compare.select("doc_id").distinct().checkpoint()), "doc_id", "left_semi"
+    )
+    compared = with_computed(
+        with_template(texts)
+        .drop("text")
+        .join(broadcast_if_small(to_compare), "doc_id")
+        .join(broadcast_if_small(items.drop("windows")), "item_id"),
+        {"aligned": _aligned_words()},
+    ).select(
+        "doc_id",
+        "item_id",
+        (F.size("item_template") - (WINDOW - 1)).alias("n_windows"),
+        F.col("aligned.at").alias("places"),
+        _consistent(F.col("aligned")).alias("consistent"),
+        _longest_run(F.col("aligned")).alias("run"),
+        F.forall("aligned", lambda word: word["item"] == word["document"]).alias("same"),
     )
-    share = F.sum("windows_found") / F.first(F.size("windows"))
-    return (
-        passages.join(compared, ["doc_id", "item_id", "shift"], "left")
-        .where(F.coalesce("consistent", F.lit(True)))
-        .join(items.select("item_id", "windows"), "item_id")
+    held = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) - (WINDOW - 1)
+    leaks = (
+        compared.where((F.col("run") >= MIN_RUN) | F.col("consistent"))
         .groupBy("doc_id", "item_id")
         .agg(
-            F.least(share, F.lit(1.0)).alias("share"),
-            F.min(F.coalesce("same", F.lit(True))).alias("verbatim"),
+            (held / F.first("n_windows")).alias("share"),
+            F.min("same").alias("verbatim"),
+            F.max("run").alias("run"),
         )
-        .where(F.col("share") >= MIN_SHARE)
+        .where((F.col("share") >= MIN_SHARE) | (F.col("run") >= MIN_RUN))
+        .drop("run")
     )
+    return leaks.unionByName(whole.withColumns({"share": F.lit(1.0), "verbatim": F.lit(True)}))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -117,6 +117,23 @@ def test_leaks_with_other_numbers_are_found(spark, docs):
     assert {(r["doc_id"], r["verbatim"]) for r in leaks.collect()} == {(1, True), (2, False)}
 
 
+def test_leaks_with_changed_words_or_half_the_item_are_found(spark):
+    rng = random.Random(5)
+    short, long = sentence(rng, 16).split(), sentence(rng, 60).split()
+    texts = [
+        (1, sentence(rng) + " " + " ".join(short[:9] + ["changed"] + short[10:])),
+        (2, " ".join(long[:30]) + " " + sentence(rng)),
+        (3, " ".join(short[:8]) + " " + sentence(rng)),
+        (4, " ".join(long[:10]) + " " + sentence(rng)),
+    ]
+    items = [(7, " ".join(short)), (8, " ".join(long))]
+    leaks = decontamination.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 7), (2, 8)}
+
+
 def test_surrogates_are_consistent(spark, docs):
     text = "Ms Ada Byron (ada@mail.org, +1 (980) 555-6268) met Mr. Byron at 10.20.30.40; Ms Byron left."
     frame = spark.createDataFrame([(1, text), (2, "write to ada@mail.org"), (3, None)], "doc_id long, text string")
