@@ -90,15 +90,17 @@ def _aligned_words() -> Column:
 
 
 def _consistent(aligned: Column) -> Column:
-    """Whether equal slot values of the item always stand for equal values in the document, and unequal for unequal."""
+    """Whether equal slot values of the item always stand for equal values in the document.
+
+    Unequal values may become equal, as new small numbers often coincide.
+    """
     slots = F.array_distinct(
         F.transform(
             F.filter(aligned, lambda word: word["slot"]),
             lambda word: F.struct(word["item"].alias("item"), word["document"].alias("document")),
         )
     )
-    distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda word: word[side])))
-    return (F.size(slots) == distinct("item")) & (F.size(slots) == distinct("document"))
+    return F.size(slots) == F.size(F.array_distinct(slots["item"]))
 
 
 def _longest_run(aligned: Column) -> Column:

@@ -134,6 +134,15 @@ def test_leaks_with_changed_words_or_half_the_item_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 7), (2, 8)}
 
 
+def test_leaks_whose_new_numbers_coincide_are_found(spark):
+    question = "a basket holds {} apples and {} pears how many pieces of fruit are there"
+    leaks = decontamination.find_leaks(
+        spark.createDataFrame([(1, question.format(4, 4))], "doc_id long, text string"),
+        spark.createDataFrame([(9, question.format(3, 5))], "item_id long, text string"),
+    )
+    assert [(r["doc_id"], r["verbatim"]) for r in leaks.collect()] == [(1, False)]
+
+
 def test_surrogates_are_consistent(spark, docs):
     text = "Ms Ada Byron (ada@mail.org, +1 (980) 555-6268) met Mr. Byron at 10.20.30.40; Ms Byron left."
     frame = spark.createDataFrame([(1, text), (2, "write to ada@mail.org"), (3, None)], "doc_id long, text string")
