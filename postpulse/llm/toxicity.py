@@ -119,10 +119,7 @@ def choose_insults(rows: list[tuple[str, int, int]], toxic: int, clean: int, ter
                 ranked.append((evidence, term[-1] != "*", len(term), term, odds))
     insults: dict[str, float] = {}
     for _, _, _, term, odds in sorted(ranked, reverse=True):
-        stem = term.rstrip("*")
-        if not any(
-            stem.startswith(known.rstrip("*")) or known.startswith(stem) for known in insults
-        ):
+        if not any(known[-1] == "*" and term.startswith(known[:-1]) for known in insults):
             insults[term] = odds
     return insults
 

@@ -213,6 +213,12 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.identify(odd, model).collect()} == {"und"}
 
 
+def test_insults_that_begin_alike_are_all_learned():
+    # Counts of made-up words in toxic and clean texts.
+    rows = [("zor", 60, 0), ("zorgat", 40, 0), ("murk*", 30, 0), ("murkel", 20, 0)]
+    assert set(toxicity.choose_insults(rows, 100, 900, 50)) == {"zor", "zorgat", "murk*"}
+
+
 def test_toxicity_learns_insults(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 30) + (" you zorgat" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
