@@ -23,33 +23,32 @@ from pyspark.sql import functions as F
 from postpulse.llm.texts import bounded_sample
 
 WORD = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
-# A clause's words further than this from the insult or threat say nothing about it.
-REACH = 12
+CLAUSE_MARKS = ".!?;:\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 
 # Function words of English, German, French and Spanish that the transducers know.
-TARGETS = "you your yours u they them he she du dich dein ihr euch sie tu toi ton vous il elle tú te eres usted él ella".split()
-NEGATIONS = "not no never nobody isn aren don nicht kein keine nie pas jamais aucun nunca jamás ningún".split()
-REPORTS = "said says say called calls wrote told quoted sagte sagt nannte dit disait appelle dijo dice llamó".split()
+TARGETS = frozenset("you your yours u they them he she du dich dein ihr euch sie tu toi ton vous il elle tú te eres usted él ella".split())
+NEGATIONS = frozenset("not no never nobody isn aren don nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
+REPORTS = frozenset("said says say called calls wrote told quoted sagte sagt nannte dit disait appelle dijo dice llamó".split())
 THREATS = "kill hurt destroy beat stab shoot töten schlagen zerstören tuer frapper détruire matar golpear destruir".split()
 STEMS = (4, 5, 6, 8)
 
 PATTERNS = [*product(("insult", "threat"), (False, True), (False, True), (False, True))]
 
 
-def clause_pattern(words: list[str], at: int, kind: str) -> int:
-    """Run the composed transducers over a clause; the index of its label in ``PATTERNS``.
+def clause_patterns(words: list[str], hits: set[str]) -> Iterator[tuple[str, bool, bool, bool]]:
+    """Run the composed transducers over a clause: each word of ``hits`` in it, with target, negation and report.
 
-    Target, negation and report each have two states. A negation or a report
+    These have two states each. A negation or a report
     counts only before the insult or threat, a target on either side.
     """
-    target = negated = reported = False
-    for i, word in enumerate(words):
-        target |= word in TARGETS
-        if i < at:
-            negated |= word in NEGATIONS
-            reported |= word in REPORTS
-    return PATTERNS.index((kind, target, negated, reported))
+    target = not TARGETS.isdisjoint(words)
+    negated = reported = False
+    for word in words:
+        if word in hits:
+            yield word, target, negated, reported
+        negated |= word in NEGATIONS
+        reported |= word in REPORTS
 
 
 @dataclass
@@ -75,17 +74,19 @@ class Grammar:
         """For each pattern, the summed weight of the text's clauses that match it."""
         found = [0.0] * len(PATTERNS)
         text = (text or "").lower()
-        for match in self.matcher.finditer(text):
-            before = CLAUSE_END.split(text[max(0, match.start() - 160) : match.start()])[-1]
-            after = CLAUSE_END.split(text[match.end() : match.end() + 160])[0]
-            left = WORD.findall(before)[-REACH:]
-            words = [*left, match[0], *WORD.findall(after)[:REACH]]
-            weight = self.weight(match[0])
-            kind = "insult" if weight else "threat"
-            # A threatening verb threatens only with someone to suffer it.
-            pattern = clause_pattern(words, len(left), kind)
-            if weight or PATTERNS[pattern][1]:
-                found[pattern] += weight or 1.0
+        matches = [*self.matcher.finditer(text)]
+        hits, end = {match[0] for match in matches}, 0
+        for match in matches:
+            if match.start() < end:
+                continue  # read with its clause
+            start = 1 + max(text.rfind(mark, end, match.start()) for mark in CLAUSE_MARKS)
+            closing = CLAUSE_END.search(text, match.end())
+            end = closing.start() if closing else len(text)
+            for word, *states in clause_patterns(WORD.findall(text, start, end), hits):
+                weight = self.weight(word)
+                # A threatening verb threatens only with someone to suffer it.
+                if weight or states[0]:
+                    found[PATTERNS.index(("insult" if weight else "threat", *states))] += weight or 1.0
         return found
 
     def score(self, text: str | None) -> float:

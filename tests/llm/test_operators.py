@@ -219,6 +219,14 @@ def test_insults_that_begin_alike_are_all_learned():
     assert set(toxicity.choose_insults(rows, 100, 900, 50)) == {"zor", "zorgat", "murk*"}
 
 
+def test_whole_clauses_are_read():
+    # Made-up clauses whose target and negation stand far from the threat.
+    far = "word " * 100
+    found = lambda text: [toxicity.PATTERNS[i] for i, n in enumerate(toxicity.Grammar().clauses(text)) if n]
+    assert found(f"You. Never {far} kill {far} them! Not") == [("threat", True, True, False)]
+    assert found(f"you. kill {far}; them") == []
+
+
 def test_toxicity_learns_insults(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 30) + (" you zorgat" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
