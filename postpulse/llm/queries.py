@@ -17,6 +17,7 @@ from postpulse.llm import (
     surrogates,
     token_files,
     toxicity,
+    warc,
 )
 from postpulse.llm.texts import word_count
 from postpulse.session import checkpoint_dir, new_work_dir
@@ -101,3 +102,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives and report each page's record as read back from them."""
+    location = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), location)
+    page = lambda record_id: F.expr(f"try_cast(regexp_extract({record_id}, '^<urn:page:(-?[0-9]+)>$', 1) as bigint)")
+    return warc.read_archives(spark, location, payloads=False).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("warc_type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
