@@ -2,9 +2,8 @@
 
 Two documents can only be similar if they share one of their first shingles in
 a common order. The join therefore looks at such prefixes, and it looks at them in groups:
-documents with equal sets are one document, and documents with the same size
-and the same number of shareable shingles are compared as one group before any
-of their members is.
+documents with equal sets are one document, and documents of one family with the same size and
+the same bounds are compared as one group before any of their members is.
 """
 
 from __future__ import annotations
@@ -85,19 +84,23 @@ def _pack(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pd.DataFrame
     single, owners = shingles[~shared], owners[~shared]
     short = lambda x: (x >> np.uint64(32)).astype(np.uint32)
     own_bucket, known_bucket = single % np.uint64(buckets), known % np.uint64(buckets)
-    order = np.lexsort((owners, own_bucket))
+    order, known_order = np.lexsort((owners, own_bucket)), np.argsort(known_bucket, kind="stable")
     single, owners, own_bucket = single[order], owners[order], own_bucket[order]
-    edges = np.searchsorted(own_bucket, np.arange(buckets + 1, dtype=np.uint64))
+    known, known_bucket = known[known_order], known_bucket[known_order]
+    # Bucket 0 also takes the counts that are settled already.
+    filled = np.unique(np.concatenate([own_bucket, known_bucket, np.zeros(1, np.uint64)]))
+    own_edges = np.append(np.searchsorted(own_bucket, filled), len(single))
+    known_edges = np.append(np.searchsorted(known_bucket, filled), len(known))
     rows = []
-    for bucket in range(buckets):
-        part = slice(edges[bucket], edges[bucket + 1])
+    for at, bucket in enumerate(filled):
+        part = slice(own_edges[at], own_edges[at + 1])
         rows.append(
             {
                 "bucket": bucket,
                 "buckets": buckets,
                 "shingles": short(single[part]).tobytes(),
                 "owners": owners[part].tobytes(),
-                "known": short(known[known_bucket == bucket]).tobytes(),
+                "known": short(known[known_edges[at] : known_edges[at + 1]]).tobytes(),
                 "settled": settled.tobytes() if not bucket else b"",
                 "counts": counts.tobytes() if not bucket else b"",
             }
@@ -218,12 +221,13 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_computed(both, {"common": F.size(F.array_intersect("of_a", "of_b"))})
 
 
-def _leaders(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each document's leader: of those it has a shingle in common with, the one with the most common shingles.
+def _leaders(prefixes: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A leader for every document that has one (``doc_id``, ``leader``), and the links found on the way.
 
-    In a large family of near copies that is the text they stem from, so most
-    members are settled by one comparison each. Returns ``doc_id``, ``leader``,
-    ``common``, ``outside`` (the shingles the leader lacks) and ``linked``.
+    A document's first choice is, among those it shares a prefix shingle with, the one whose shingles
+    are the most common; in a family of near copies, that is a text much like the one they all stem
+    from. The choices lead on to the head of the family, which is preferred if it has
+    three quarters of the document's shingles.
     """
     few = prefixes.select(
         "doc_id", "standing", F.explode(F.slice(F.reverse("prefix"), 1, LEADER_SHINGLES)).alias("shingle")
@@ -240,90 +244,129 @@ def _leaders(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
         .checkpoint()
     )
-    # A leader may have a leader of its own. Its standing is higher, so the chain ends at the family's head.
-    heads = choices
-    for _ in range(2):
+    # A leader stands above those that choose it, so following the choices ends at a head.
+    heads, moved = choices, True
+    while moved:
         above = heads.select(F.col("doc_id").alias("leader"), F.col("leader").alias("head"))
-        heads = (
-            heads.join(above, "leader", "left")
-            .select("doc_id", F.coalesce("head", "leader").alias("leader"))
-            .checkpoint()
-        )
+        heads = heads.select("doc_id", "leader").join(above, "leader", "left").checkpoint()
+        moved = not heads.where("head is not null").isEmpty()
+        heads = heads.select("doc_id", F.coalesce("head", "leader").alias("leader"))
     pairs = choices.unionByName(heads).distinct().selectExpr("doc_id as a", "leader as b")
-    best = F.max(
-        F.struct(
-            F.col("common").cast("long").alias("common"),
-            F.col("b").alias("leader"),
-            F.array_except("of_a", "of_b").alias("outside"),
-            F.expr(SIMILAR).alias("linked"),
-        )
-    )
-    return (
+    compared = (
         _compare(pairs, sets)
-        .where("2 * common >= size(of_a)")
-        .groupBy(F.col("a").alias("doc_id"))
-        .agg(best.alias("best"))
-        .select("doc_id", "best.*")
+        .selectExpr("a", "b", "common", "size(of_a) as n", f"{SIMILAR} as linked")
+        .join(prefixes.select(F.col("doc_id").alias("b"), "standing"), "b")
         .checkpoint()
     )
+    near = F.expr("4 * common >= 3 * n")
+    preferred = F.struct(near, F.when(near, F.col("standing")).otherwise(F.col("common")), "b")
+    chosen = compared.where("2 * common >= n").groupBy(F.col("a").alias("doc_id")).agg(F.max(preferred)["b"].alias("leader"))
+    return chosen, compared.where("linked").select("a", "b")
+
+
+def _families(leaders: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents in families of two or more, described by what their family has in common, and more links.
+
+    The common ground of a family are the shingles that more than half of its members have. Returns
+    ``doc_id``, ``family``, ``common`` (how many of its shingles are common ground) and ``outside``
+    (the others). The member closest to the common ground is compared with all others of its family.
+    """
+    families = sets.select("doc_id").join(leaders, "doc_id", "left").select(
+        "doc_id", F.coalesce("leader", "doc_id").alias("family")
+    )
+    several = families.groupBy("family").agg(F.count("*").alias("members")).where("members > 1")
+    members = sets.select("doc_id", "shingles").join(families.join(several, "family"), "doc_id").checkpoint()
+    ground = (
+        members.select("family", "members", F.explode("shingles").alias("shingle"))
+        .groupBy("family", "members", "shingle")
+        .count()
+        .where("2 * count > members")
+        .groupBy("family")
+        .agg(F.collect_list("shingle").alias("ground"))
+    )
+    nothing = F.array().cast("array<bigint>")
+    described = (
+        with_computed(
+            members.join(ground, "family", "left"),
+            {"outside": F.array_except("shingles", F.coalesce("ground", nothing))},
+        )
+        .select("doc_id", "family", (F.size("shingles") - F.size("outside")).cast("long").alias("common"), "outside")
+        .checkpoint()
+    )
+    closest = described.groupBy("family").agg(
+        F.max(F.struct(F.col("common") - F.size("outside"), "doc_id"))["doc_id"].alias("b")
+    )
+    pairs = described.select("family", F.col("doc_id").alias("a")).join(broadcast_if_small(closest.checkpoint()), "family")
+    return described, _compare(pairs.where("a <> b").select("a", "b"), sets).where(SIMILAR).select("a", "b")
 
 
-def _open_pairs(prefixes: DataFrame, leaders: DataFrame, settled: DataFrame) -> DataFrame:
+def _open_pairs(prefixes: DataFrame, families: DataFrame, settled: DataFrame) -> DataFrame:
     """Pairs that may be similar and aren't yet known to be connected.
 
-    Similar documents share a prefix shingle, and have no more in common than the
-    ``reach`` of either. Under one leader more is known: unless they share a
-    shingle that the leader lacks, they have no more in common than either has with the leader. So every
-    document is looked up by its prefix and by what its leader lacks.
+    Similar documents share a prefix shingle, and have no more in common than the ``reach`` of either.
+    The smaller one has it early, within its first ninth. Within a family more is known: unless two
+    documents share a shingle outside the common ground, they have no more in common than
+    either has with that ground. So every document is looked up by its prefix and by what it has outside.
 
     Two documents with the same lookup right before a shared one have met there already,
-    so near copies meet at the first of many shared shingles. What the leader lacks is looked up
-    first: a pair that the leader's bound rules out at one lookup is ruled out at all later ones.
+    so near copies meet at the first of many shared shingles. For this, every lookup comes after those where at
+    least the same pairs meet; where it can't, the one before doesn't count.
 
-    Members with the same leader, size, bounds and lookup before are one group at a shingle.
+    Members with the same family, size, bounds and lookup before are one group at a shingle.
     Groups are paired first; only those that may be similar and aren't wholly in one
     component are expanded to their members.
     """
     outside = F.coalesce("outside", F.array().cast("array<bigint>"))
-    lookups = F.concat(
-        F.transform(
-            outside, lambda shingle: F.struct(shingle.alias("shingle"), F.lit(False).alias("inside"))
-        ),
-        F.transform(
-            F.array_except("prefix", outside),
-            lambda shingle: F.struct(shingle.alias("shingle"), F.lit(True).alias("inside")),
-        ),
-    )
-    members = with_computed(
-        prefixes.join(leaders, "doc_id", "left")
+    first_ninth = (F.col("n") - F.ceil(8 * F.col("n") / 9) + 1).cast("int")
+    parted = with_computed(
+        prefixes.join(families, "doc_id", "left")
         .join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
             "doc_id",
             "n",
             "reach",
-            F.coalesce("leader", "doc_id").alias("leader"),
+            F.coalesce("family", "doc_id").alias("family"),
             F.coalesce("common", "n").alias("common"),
             F.coalesce("component", "doc_id").alias("component"),
             "prefix",
-            "outside",
+            outside.alias("outside"),
         ),
-        {"lookups": lookups},
+        {"soon": F.slice("prefix", F.lit(1), first_ninth)},
     )
-    with_before = F.transform(
-        "lookups",
-        lambda lookup, at: F.struct(
+    part = lambda shingles, inside, early: F.transform(
+        shingles,
+        lambda x: F.struct(x.alias("shingle"), F.lit(inside).alias("inside"), F.lit(early).alias("early")),
+    )
+    members = with_computed(
+        parted,
+        {
+            "lookups": F.concat(
+                part(F.array_except("outside", "soon"), False, False),
+                part(F.array_intersect("soon", "outside"), False, True),
+                part(F.array_except("soon", "outside"), True, True),
+                part(F.array_except(F.array_except("prefix", "soon"), "outside"), True, False),
+            )
+        },
+    )
+
+    def with_before(lookup, at):
+        before = F.get("lookups", at - 1)
+        counts = before["early"] | ~lookup["early"]
+        return F.struct(
             lookup["shingle"].alias("shingle"),
             lookup["inside"].alias("inside"),
-            F.get("lookups", at - 1)["shingle"].alias("before"),
-        ),
-    )
+            lookup["early"].alias("early"),
+            F.when(counts, before["shingle"]).alias("before"),
+        )
+
+    alike = ["family", "inside", "early", "n", "reach", "common", "before"]
     members = members.select(
-        "doc_id", "n", "reach", "leader", "common", "component", F.inline(with_before)
-    ).withColumn("kin", F.xxhash64("leader", "inside", "n", "reach", "common", "before"))
+        "doc_id", "n", "reach", "family", "common", "component", F.inline(F.transform("lookups", with_before))
+    ).withColumn("kin", F.xxhash64(*alike, F.col("before").isNull()))
     span = [F.min("component").alias("first"), F.max("component").alias("last")]
     mixed = members.groupBy("shingle").agg(*span).where("first < last").select("shingle")
     members = members.join(mixed, "shingle").checkpoint()
-    groups = members.groupBy("shingle", "kin", "leader", "inside", "n", "reach", "common", "before").agg(*span)
+    groups = members.groupBy("shingle", "kin", *alike).agg(*span)
     pairs = groups.alias("x").join(
         groups.alias("y"),
         F.expr(
@@ -331,7 +374,9 @@ def _open_pairs(prefixes: DataFrame, leaders: DataFrame, settled: DataFrame) ->
             and (x.before is null or y.before is null or x.before <> y.before)
             and (x.first <> y.first or x.last <> y.last or x.first <> x.last)
             and 9 * least(x.reach, y.reach) >= 4 * (x.n + y.n)
-            and (x.leader <> y.leader or not x.inside or not y.inside
+            and (x.family = y.family and not x.inside
+                 or (x.early or x.n > y.n) and (y.early or y.n > x.n))
+            and (x.family <> y.family or not x.inside
                  or 9 * least(x.common, y.common) >= 4 * (x.n + y.n))"""
         ),
     )
@@ -375,9 +420,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     Documents are linked if their sets of five-word shingles have a Jaccard
     similarity of 0.8 or more; no such link is missed. Texts without words
     are linked with nothing. Equal sets are compared as one. Rows that repeat
-    an id with the same text stay as they are; surplus columns are dropped.
+    an id stay rows of their own. Rows without an id are linked with nothing and have no
+    component. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    unnamed = docs.where("doc_id is null").select(F.lit(0).cast("long").alias("doc_id"), "text")
     summary = texts.mapInPandas(_summaries, "doc_id long, n_shingles long, content binary").checkpoint()
     same = (
         summary.where("n_shingles > 0")
@@ -408,18 +455,33 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     prefixes = _prefixes(sets, _commonness(sets)).checkpoint()
-    leaders = _leaders(prefixes, sets)
-    settled = connected_components(leaders.where("linked").selectExpr("doc_id as a", "leader as b"))
-    compared = _compare(_open_pairs(prefixes, leaders.drop("linked"), settled), sets)
+    leaders, links = _leaders(prefixes, sets)
+    families, more_links = _families(leaders, sets)
+    settled = connected_components(links.unionByName(more_links))
+    compared = _compare(_open_pairs(prefixes, families, settled), sets)
     components = _merge(settled, compared.where(SIMILAR).select("a", "b").checkpoint())
     return (
         summary.join(same, ["n_shingles", "content"], "left")
         .join(components, F.col("first_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .unionByName(
+            unnamed.mapInPandas(_summaries, "doc_id long, n_shingles long, content binary").selectExpr(
+                "cast(null as bigint) as doc_id", "n_shingles", "cast(null as bigint) as component_id"
+            )
+        )
     )
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates, and of each group of them the one with the least id."""
-    kept = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(kept.checkpoint()), "doc_id", "left_semi")
+    """The documents without near duplicates, and of each group of them the one with the least id.
+
+    Of rows that share an id, one stays. Rows without an id all stay.
+    """
+    kept = near_duplicate_components(docs).where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
+    with_rows = lambda ids: docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")
+    unnamed = docs.where("doc_id is null")
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return with_rows(kept).unionByName(unnamed)
+    once = with_rows(kept.where("count = 1")).unionByName(unnamed)
+    return once.unionByName(with_rows(repeated).dropDuplicates(["doc_id"]))

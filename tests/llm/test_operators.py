@@ -235,3 +235,29 @@ def test_toxicity_learns_insults(spark):
     scored = toxicity.score_toxicity(frame.where("doc_id >= 300"), grammar)
     assert scored.where("predicted <> toxic").isEmpty()
     assert toxicity.learn_grammar(frame, frame.limit(0)).insults == {}
+
+
+def test_families_of_near_copies_match_all_pairs(spark):
+    rng = random.Random(12)
+    texts = []
+    for size in (60, 9, 2):  # made-up families whose members differ in up to eight words
+        seed = sentence(rng, 120).split()
+        for _ in range(size):
+            words = list(seed)
+            for at in rng.sample(range(120), rng.randint(1, 8)):
+                words[at] = f"edit{rng.random()}"
+            texts.append(" ".join(words[: rng.randint(100, 120)]))
+    rows = [(i, text) for i, text in enumerate(texts)] + [(3, texts[3]), (None, texts[0]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sets = [shingles(text) for text in texts]
+    component = list(range(len(sets)))
+    for a, first in enumerate(sets):
+        for b, second in enumerate(sets[:a]):
+            if 5 * len(first & second) >= 4 * len(first | second):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    expected = [(i, len(sets[i]), component[i]) for i, _ in rows[:-2]] + [(None, len(sets[0]), None), (None, 0, None)]
+    found = near_duplicates.near_duplicate_components(docs).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    kept = [row["doc_id"] for row in near_duplicates.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([*{c for c in component}, None, None], key=repr)
