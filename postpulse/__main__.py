@@ -15,7 +15,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from postpulse.plans import analysis, dashboard, display, ingest, learning, quality, reports, runs, sketches, stores
+from postpulse.plans import (
+    analysis,
+    dashboard,
+    display,
+    history,
+    ingest,
+    learning,
+    quality,
+    reports,
+    runs,
+    sketches,
+    stores,
+    words,
+)
 from postpulse.session import configure
 from postpulse.streaming import jobs as streams
 
@@ -61,6 +74,13 @@ JOBS = {
     "approx_top_titles": sketches.approx_top_titles,
     "category_classifier": learning.category_classifier,
     "trend_status_forecast": learning.trend_status_forecast,
+    "trend_alerts": history.trend_alerts,
+    "late_post_corrections": history.late_post_corrections,
+    "trend_bursts": history.trend_bursts,
+    "recover_rejected_posts": ingest.recover_rejected_posts,
+    "keyword_momentum": words.keyword_momentum,
+    "keyword_associations": words.keyword_associations,
+    "decayed_keywords": words.decayed_keywords,
     "stream_timeline": streams.stream_timeline,
     "stream_sources": streams.stream_sources,
     "stream_categories": streams.stream_categories,

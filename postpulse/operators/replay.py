@@ -34,7 +34,7 @@ RUN_KEYS = ["run_order", "run_id", "as_of", "min_mentions"]
 BROADCAST_RUN_HOURS = 250_000
 
 
-def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
+def run_windows(posts: DataFrame, runs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Posts tagged with every run whose window ``[as_of - window_hours, as_of)`` holds them.
 
     ``runs`` is a small control table (one chunk of a schedule) with
@@ -44,7 +44,7 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     post is compared only with the runs whose windows cover its hour. The
     (run, hour) table is sized before it is built (window hours + 2 per run)
     and broadcast only below ``BROADCAST_RUN_HOURS`` rows; posts are then
-    never shuffled for the join.
+    never shuffled for the join. ``extra`` names further post columns to keep.
     """
     runs = runs.withColumn(
         "window_start", F.col("as_of") - F.make_dt_interval(hours=F.col("window_hours").cast("int"))
@@ -56,7 +56,7 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     ).first()
     if bounds["lo"] is None:
         empty = runs.select(*RUN_KEYS).schema.fields + [
-            posts.schema[c] for c in ("title", "source", "subreddit", "engagement", "timestamp")
+            posts.schema[c] for c in ("title", "source", "subreddit", "engagement", "timestamp", *extra)
         ]
         return posts.sparkSession.createDataFrame([], T.StructType(empty))
     hours = runs.withColumn(
@@ -80,7 +80,7 @@ def run_windows(posts: DataFrame, runs: DataFrame) -> DataFrame:
     joined = scan.join(hours, "hour").where(
         (F.col("timestamp") >= F.col("window_start")) & (F.col("timestamp") < F.col("as_of"))
     )
-    return joined.select(*RUN_KEYS, "title", "source", "subreddit", "engagement", "timestamp")
+    return joined.select(*RUN_KEYS, "title", "source", "subreddit", "engagement", "timestamp", *extra)
 
 
 def run_summaries(windows: DataFrame) -> DataFrame:

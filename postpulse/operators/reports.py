@@ -195,16 +195,15 @@ def ranked(top: DataFrame, *order: Column) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(_single_window(*order)).cast("int"))
 
 
-def run_keywords(log: DataFrame, run_at: datetime | str | None = None, gap_seconds: float = 1.0) -> DataFrame:
-    """The keyword rows one past run stored: the chain of log timestamps containing ``run_at``.
+def run_starts(log: DataFrame, gap_us: int) -> DataFrame:
+    """The first timestamp of every run in the log, in microseconds as ``us``.
 
-    Timestamps form one run while neighbours lie less than ``gap_seconds``
+    Timestamps form one run while neighbours lie less than ``gap_us``
     apart. Instead of ordering the whole log in one task, distinct timestamps
     are bucketed by ``gap``-long slots; a timestamp's predecessor is found
     inside its own slot or is the latest timestamp of the previous slot, so
     each step is a per-slot window or a per-slot aggregate.
     """
-    gap_us = int(gap_seconds * 1_000_000)
     stamps = log.select(F.unix_micros("timestamp").alias("us")).where(F.col("us").isNotNull()).distinct()
     stamps = stamps.withColumn("slot", F.floor(F.col("us") / F.lit(gap_us)))
     in_slot = Window.partitionBy("slot").orderBy("us")
@@ -215,7 +214,12 @@ def run_keywords(log: DataFrame, run_at: datetime | str | None = None, gap_secon
     linked = with_prev.join(slot_last, "slot", "left").withColumn(
         "prev", F.coalesce(F.col("prev_in_slot"), F.col("slot_last"))
     )
-    starts = linked.where(F.col("prev").isNull() | (F.col("us") - F.col("prev") >= F.lit(gap_us))).select("us")
+    return linked.where(F.col("prev").isNull() | (F.col("us") - F.col("prev") >= F.lit(gap_us))).select("us")
+
+
+def run_keywords(log: DataFrame, run_at: datetime | str | None = None, gap_seconds: float = 1.0) -> DataFrame:
+    """The keyword rows one past run stored: the chain of log timestamps containing ``run_at``."""
+    starts = run_starts(log, int(gap_seconds * 1_000_000))
 
     if run_at is None:
         target = _scalar(log, F.max(F.unix_micros("timestamp")))
@@ -229,3 +233,21 @@ def run_keywords(log: DataFrame, run_at: datetime | str | None = None, gap_secon
     chain_end = _scalar(stamped.where(in_chain), F.max("us"))
     chosen = stamped.where(in_chain & (target <= chain_end))
     return chosen.orderBy(F.col("frequency").desc(), F.col("keyword").asc_nulls_last()).select(*KEYWORD_LOG_COLUMNS)
+
+
+def keyword_momentum(log: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
+    """How each keyword's frequency changed between the latest run in the log and the one before.
+
+    A keyword missing from a run has frequency 0 there, as all have before the first run. One that a
+    run repeats counts once, with its highest frequency. Fastest risers come first.
+    """
+    latest = run_starts(log, int(gap_seconds * 1_000_000)).orderBy(F.col("us").desc()).limit(2).collect()
+    since = latest[0]["us"] if latest else 0
+    stamped = log.withColumn("us", F.unix_micros("timestamp")).where(F.col("us") >= (latest[-1]["us"] if latest else 0))
+    frequency = lambda chosen: F.coalesce(F.max(F.when(chosen, F.col("frequency"))), F.lit(0).cast("long"))
+    return (
+        stamped.groupBy("keyword")
+        .agg(frequency(F.col("us") >= since).alias("frequency"), frequency(F.col("us") < since).alias("previous_frequency"))
+        .withColumn("change", F.col("frequency") - F.col("previous_frequency"))
+        .orderBy(F.col("change").desc(), F.col("keyword").asc())
+    )
