@@ -31,6 +31,7 @@ from postpulse.plans import (
 )
 from postpulse.session import configure
 from postpulse.streaming import jobs as streams
+from postpulse.streaming import trend_windows
 
 JOBS = {
     "trends": analysis.trends,
@@ -81,6 +82,9 @@ JOBS = {
     "keyword_momentum": words.keyword_momentum,
     "keyword_associations": words.keyword_associations,
     "decayed_keywords": words.decayed_keywords,
+    "trends_from_panes": analysis.trends_from_panes,
+    "upsert_trend_buckets": runs.upsert_trend_buckets,
+    "live_trends": trend_windows.live_trends,
     "stream_timeline": streams.stream_timeline,
     "stream_sources": streams.stream_sources,
     "stream_categories": streams.stream_categories,

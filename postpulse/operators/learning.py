@@ -56,11 +56,13 @@ def classify_categories(posts: DataFrame) -> DataFrame:
     """Train on posts that are not held out and predict the category of every held-out post.
 
     Returns ``post_id, predicted, label``; ``predicted`` is always a label
-    seen in training.
+    seen in training. Without posts to train on there are no predictions.
     """
     data = labelled_posts(posts)
     train = data.where(~F.col("held_out")).cache()
     try:
+        if train.isEmpty():
+            return posts.sparkSession.createDataFrame([], "post_id string, predicted string, label string")
         model = category_pipeline().fit(train)
     finally:
         train.unpersist()
@@ -71,6 +73,10 @@ def classify_categories(posts: DataFrame) -> DataFrame:
     return to_label.transform(predicted).select("post_id", "predicted", "label")
 
 
+FORECAST = (
+    "run_id long, as_of timestamp, title string, mentions double, trend_score double, velocity double, "
+    "probability double, predicted boolean, actual boolean"
+)
 FORECAST_FEATURES = [
     "previous_mentions",
     "mentions",
@@ -174,16 +180,20 @@ def forecast_status(examples: DataFrame, train_fraction: float = 0.7) -> DataFra
     Returns one row per (run, title) of the held-out runs with the predicted
     probability of becoming viral or rising, the prediction and the outcome
     (null while unknown). Only runs whose outcome was known when the first
-    held-out run took place are learned from.
+    held-out run took place are learned from. Where there are none, nothing is predicted.
     """
     examples = materialize(examples)
     runs = examples.select("run_order").distinct()
-    cut = runs.approxQuantile("run_order", [train_fraction], 0.0)[0]
+    # Without any run there is no quantile.
+    cut = next(iter(runs.approxQuantile("run_order", [train_fraction], 0.0)), 0)
     prepared = _log_features(examples)
     test = prepared.where(F.col("run_order") > F.lit(cut))
     first_test = test.select(F.min("as_of")).scalar()
     known = F.col("label").isNotNull() & (F.col("outcome_at") <= first_test)
-    train = balanced(prepared.where((F.col("run_order") <= F.lit(cut)) & known)).cache()
+    learned = prepared.where((F.col("run_order") <= F.lit(cut)) & known)
+    if learned.isEmpty():
+        return examples.sparkSession.createDataFrame([], FORECAST)
+    train = balanced(learned).cache()
     try:
         model = forecast_pipeline().fit(train)
     finally:

@@ -11,11 +11,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import keywords as kw
-from postpulse.operators import reports
+from postpulse.operators import panes, reports
 from postpulse.operators import trends as tr
 from postpulse.operators.window import recent_posts as recent, trailing_window
-from postpulse.session import DEFAULT_AS_OF, materialize, use_utc
-from postpulse.sources.tables import read_table
+from postpulse.session import DEFAULT_AS_OF, materialize, new_work_dir, use_utc
+from postpulse.sources.tables import path_exists, read_table
 
 REPLAY_AS_OF = datetime(2026, 3, 8, tzinfo=timezone.utc)
 
@@ -102,3 +102,26 @@ def trend_summary(
     found = tr.trends_from_summary(summary, min_mentions, ordered=False)
     top_words = kw.top_keywords_of(summary, 20)
     return reports.trend_summary(found, top_words)
+
+
+def trends_from_panes(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=DEFAULT_AS_OF,
+    window_hours: float = 3,
+    min_mentions: int = 5,
+    until=None,
+    panes_dir: str | None = None,
+) -> DataFrame:
+    """The trends of a window, put together from hourly panes.
+
+    Panes are made once from the folder's posts and kept in ``panes_dir``; later windows reuse them and read
+    posts only for the hours that they cut through.
+    """
+    use_utc(spark)
+    panes_dir = panes_dir or f"{new_work_dir(spark, 'panes')}/panes"
+    posts = read_table(spark, tables_dir, "posts")
+    if not path_exists(spark, panes_dir):
+        panes.hourly_panes(posts).sort("hour").write.parquet(panes_dir)
+    kept = spark.read.schema(panes.PANE).parquet(panes_dir)
+    return tr.trends_from_summary(panes.window_from_panes(kept, posts, as_of, window_hours, until), min_mentions)
