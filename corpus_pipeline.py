@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from postpulse.session import new_work_dir
 
 
+READ = ("doc_id", "text")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text packed away, so that no operator's own columns replace them."""
+    others = [name for name in docs.columns if name not in READ]
+    return docs.select(*READ, F.struct(F.lit(True).alias("packed"), *others).alias("_others"))
+
+
+def original_columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, taken from a result on its packed form."""
+    return [F.col(name) if name in READ else F.col("_others")[name].alias(name) for name in docs.columns]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the learned quality rules reject."""
     rules = quality_rules.learn_rules(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_rules.apply_rules(docs, rules).where("kept").select(*docs.columns)
+    return quality_rules.apply_rules(set_aside(docs), rules).where("kept").select(*original_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +47,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def sort_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the documents in 16 shards of nearly equal bytes."""
-    return sharding.histogram_sort(sharding.with_sort_key(docs)).select(*docs.columns, "shard", "slot")
+    placed = sharding.histogram_sort(sharding.with_sort_key(set_aside(docs)))
+    return placed.select(*original_columns(docs), "shard", "slot")
 
 
 STAGES = [
