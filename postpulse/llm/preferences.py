@@ -40,8 +40,8 @@ def preference_segments(
         for df, side in ((chosen, 1), (rejected, -1))
     ]
     turns = sides[0].unionByName(sides[1]).withColumn("turn", F.coalesce("turn", F.lit(-1)))
-    # A turn agrees if the hashes of its rows on both sides cancel out.
-    weight = F.col("side") * F.xxhash64("role", "text").cast("decimal(20,0)")
+    # A turn agrees if the hashes of its rows on both sides cancel out. Hashes skip nulls, so the role's is told apart.
+    weight = F.col("side") * F.xxhash64("role", F.col("role").isNull(), "text").cast("decimal(20,0)")
     parting = (
         turns.groupBy("pair", "turn")
         .agg(F.sum(weight).alias("difference"), F.sum("side").alias("surplus"))

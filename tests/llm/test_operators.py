@@ -261,3 +261,10 @@ def test_families_of_near_copies_match_all_pairs(spark):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     kept = [row["doc_id"] for row in near_duplicates.one_of_each_group(docs).collect()]
     assert sorted(kept, key=repr) == sorted([*{c for c in component}, None, None], key=repr)
+
+
+def test_a_missing_role_is_no_missing_text(spark):
+    made_up = lambda role, text: spark.createDataFrame([(1, 0, role, text)], "conv_id long, turn int, role string, text string")
+    parts = lambda *sides: {row["part"] for row in preferences.preference_segments(*sides).collect()}
+    assert parts(made_up(None, "a"), made_up("a", None)) == {"chosen", "rejected"}
+    assert parts(made_up(None, "a"), made_up(None, "a")) == {"prompt"}
