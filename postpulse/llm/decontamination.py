@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from postpulse.llm.texts import window_hashes, with_computed, words
 from postpulse.session import broadcast_if_small
 
-WINDOW = 8
+# Texts are aligned by runs of so many words in common; the shortest items need shorter ones.
+WINDOW, LEAST_WINDOW = 8, 4
+# Items of up to so many words in all are broadcast.
+BROADCAST_WORDS = 5_000_000
 # A document leaks an item if it holds this share of its words in aligned passages,
 MIN_SHARE = 0.6
 # or so many of its words in one verbatim run.
@@ -31,8 +34,9 @@ def with_template(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``plain`` (lower-cased words without outer punctuation) and ``template`` (with typed placeholders).
 
     Numbers become ``<number>``, a unit right after one ``<unit>``, and a
-    capitalised word inside a sentence ``<name>``. Words of punctuation only
-    are left out of both arrays. Columns of these names are replaced.
+    capitalised word inside a sentence ``<name>``. Within longer rows of such words,
+    as in tables and headlines, only the first and last two do: a row's length alone tells nothing.
+    Words of punctuation only are left out of both arrays. Columns of these names are replaced.
     """
     pairs = F.filter(
         F.transform(
@@ -59,13 +63,34 @@ def with_template(df: DataFrame, text: str = "text") -> DataFrame:
             .otherwise(plain)
         )
 
-    return with_computed(
+    def within_row(word: Column, at: Column) -> Column:
+        inside = _is_slot(word)
+        for step in (-1, 1, -2, 2):
+            inside &= F.coalesce(_is_slot(F.get("template", at + step)), F.lit(False))
+        return F.when(inside, F.get("plain", at)).otherwise(word)
+
+    typed = with_computed(
         with_computed(df, {"template__pairs": pairs}),
         {
             "plain": F.col("template__pairs.plain"),
             "template": F.transform("template__pairs", placeholder),
         },
     ).drop("template__pairs")
+    return with_computed(typed, {"template": F.transform("template", within_row)})
+
+
+def _is_slot(word: Column) -> Column:
+    """Whether a template's word is a placeholder; no other begins with a bracket."""
+    return word.startswith("<")
+
+
+def _item_window(n_words: Column) -> Column:
+    """The run of words that an item must share: the longest that one changed word can't break, at most ``WINDOW``.
+
+    Items too short for that must be there whole.
+    """
+    half = F.floor(n_words / 2)
+    return F.when(n_words < 2 * LEAST_WINDOW, n_words).otherwise(F.least(half, F.lit(WINDOW))).cast("int")
 
 
 def _aligned_words() -> Column:
@@ -84,7 +109,7 @@ def _aligned_words() -> Column:
             at.alias("at"),
             F.get("item_plain", at).alias("item"),
             F.get("plain", at + F.col("shift")).alias("document"),
-            F.get("item_template", at).isin(NUMBER, UNIT, NAME).alias("slot"),
+            _is_slot(F.get("item_template", at)).alias("slot"),
         ),
     )
 
@@ -115,84 +140,107 @@ def _longest_run(aligned: Column) -> Column:
     return F.aggregate(same, run(F.lit(-2), F.lit(0), F.lit(0)), follow, lambda state: state["best"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of documents and benchmark items whose text the document holds, perhaps with other values.
+def _benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """Every item's words, template and ``item_window``, without the items too short to tell."""
+    n_words = F.size("item_template")
+    return (
+        with_template(benchmark.select("item_id", "text"))
+        .select("item_id", F.col("plain").alias("item_plain"), F.col("template").alias("item_template"))
+        .withColumns({"n_words": n_words, "item_window": _item_window(n_words)})
+        .where(F.col("n_words") >= LEAST_WINDOW)
+        .checkpoint()
+    )
 
-    Returns ``doc_id``, ``item_id``, ``share`` (of the item's words found in place, leaving
-    out seven, as any pair compared has those) and ``verbatim`` (no slot differs).
-    An eight-word template window in common aligns the two texts; then their words are
-    compared. A pair needs ``MIN_SHARE``, from passages whose slots agree, or
-    ``MIN_RUN`` words in one verbatim run. Items of fewer than eight words are too common to tell
-    and match nothing, like null texts. Repeated rows of a document give one pair.
+
+def _passages(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Where documents and items have ``width`` words of their templates in common: ``doc_id``, ``item_id``, ``shift``.
+
+    ``shift`` is the place in the document of the item's first word. At least half the common words are no
+    placeholders. ``whole`` marks items found word for word that have no placeholders.
     """
-    items = with_template(benchmark.select("item_id", "text")).select(
-        "item_id",
-        F.col("plain").alias("item_plain"),
-        F.col("template").alias("item_template"),
-        window_hashes("template", WINDOW).alias("windows"),
+    windows = items.select(
+        "item_id", "item_template", F.posexplode(window_hashes("item_template", width)).alias("item_at", "window")
     )
-    items = items.where(F.size("windows") > 0).checkpoint()
-    item_windows = items.select("item_id", F.posexplode("windows").alias("item_at", "window")).checkpoint()
-    found = (
+    literal = F.filter(F.slice("item_template", F.col("item_at") + 1, F.lit(width)), lambda word: ~_is_slot(word))
+    telling = windows.where(2 * F.size(literal) >= width).select("item_id", "item_at", "window").checkpoint()
+    facts = items.select(
+        "item_id", "n_words", (~F.exists("item_template", _is_slot)).alias("literal")
+    ).checkpoint()
+    return (
         with_template(docs.select("doc_id", "text"))
-        .select("doc_id", F.posexplode(window_hashes("template", WINDOW)).alias("at", "window"))
-        .join(broadcast_if_small(item_windows), "window")
-    )
-    has_slots = F.exists("item_template", lambda word: word.isin(NUMBER, UNIT, NAME))
-    passages = (
-        found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .select("doc_id", F.posexplode(window_hashes("template", width)).alias("at", "window"))
+        .join(broadcast_if_small(telling), "window")
+        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.countDistinct("item_at").alias("windows_found"))
-        .join(
-            broadcast_if_small(
-                items.select("item_id", F.size("windows").alias("n_windows"), has_slots.alias("slotted")).checkpoint()
-            ),
-            "item_id",
-        )
-        .withColumn("whole", (F.col("windows_found") == F.col("n_windows")) & ~F.col("slotted"))
+        .join(broadcast_if_small(facts), "item_id")
+        .withColumn("whole", F.col("literal") & (F.col("windows_found") == F.col("n_words") - (width - 1)))
+        .select("doc_id", "item_id", "shift", "n_words", "whole")
         .checkpoint()
     )
+
+
+def _side_by_side(docs: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Each passage's words next to the item's.
+
+    Of the document, only the part beside the item goes along, so that long documents with many passages stay small.
+    """
+    places = passages.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "n_words")).alias("places"))
+    few = passages.limit(1_000_001).count() <= 1_000_000
+    texts = docs.select("doc_id", "text").join(F.broadcast(places) if few else places, "doc_id")
+    beside = lambda name: F.slice(
+        name, F.greatest("place.shift", F.lit(0)) + 1, F.col("place.n_words") + F.least("place.shift", F.lit(0))
+    ).alias(name)
+    sliced = (
+        with_template(texts)
+        .select("doc_id", "plain", "template", F.explode("places").alias("place"))
+        .select(
+            "doc_id", "place.item_id", F.least("place.shift", F.lit(0)).alias("shift"), beside("plain"), beside("template")
+        )
+    )
+    item_words = items.agg(F.sum("n_words")).first()[0] or 0
+    return sliced.join(F.broadcast(items) if item_words <= BROADCAST_WORDS else items, "item_id")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of documents and benchmark items whose text the document holds, perhaps with other values.
+
+    Returns ``doc_id``, ``item_id``, ``share`` (of the item's words found in place, leaving
+    out those that any pair compared has) and ``verbatim`` (no slot differs).
+    A run of template words in common aligns the two texts, eight or, for items under 16 words, half
+    the item; then their words are compared. A pair needs ``MIN_SHARE``, from passages whose slots agree, or
+    ``MIN_RUN`` words in one verbatim run. Items of four to seven words must be there whole; shorter
+    ones are too common to tell and match nothing, like null texts. Repeated rows of a document give one
+    pair, and rows without an id give none.
+    """
+    items = _benchmark_items(benchmark)
+    width = items.agg(F.min("item_window")).first()[0] or WINDOW
+    passages = _passages(docs, items, width)
     # A whole copy without slots needs no look at its words.
     whole = passages.where("whole").select("doc_id", "item_id").distinct()
-    to_compare = (
-        passages.where("not whole")
-        .join(whole, ["doc_id", "item_id"], "left_anti")
-        .select("doc_id", "item_id", "shift")
-        .checkpoint()
-    )
-    texts = docs.select("doc_id", "text").join(
-        broadcast_if_small(to_compare.select("doc_id").distinct().checkpoint()), "doc_id", "left_semi"
-    )
-    compared = with_computed(
-        with_template(texts)
-        .drop("text")
-        .join(broadcast_if_small(to_compare), "doc_id")
-        .join(broadcast_if_small(items.drop("windows")), "item_id"),
-        {"aligned": _aligned_words()},
-    ).select(
+    to_compare = passages.where("not whole").join(whole, ["doc_id", "item_id"], "left_anti").checkpoint()
+    compared = with_computed(_side_by_side(docs, to_compare, items), {"aligned": _aligned_words()}).select(
         "doc_id",
         "item_id",
-        (F.size("item_template") - (WINDOW - 1)).alias("n_windows"),
+        "n_words",
+        (F.col("item_window") - 1).alias("given"),
         F.col("aligned.at").alias("places"),
         _consistent(F.col("aligned")).alias("consistent"),
         _longest_run(F.col("aligned")).alias("run"),
         F.forall("aligned", lambda word: word["item"] == word["document"]).alias("same"),
     )
-    held = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) - (WINDOW - 1)
+    held = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     leaks = (
         compared.where((F.col("run") >= MIN_RUN) | F.col("consistent"))
-        .groupBy("doc_id", "item_id")
-        .agg(
-            (held / F.first("n_windows")).alias("share"),
-            F.min("same").alias("verbatim"),
-            F.max("run").alias("run"),
-        )
+        .groupBy("doc_id", "item_id", "n_words", "given")
+        .agg(held.alias("held"), F.min("same").alias("verbatim"), F.max("run").alias("run"))
+        .withColumn("share", (F.col("held") - F.col("given")) / (F.col("n_words") - F.col("given")))
         .where((F.col("share") >= MIN_SHARE) | (F.col("run") >= MIN_RUN))
-        .drop("run")
+        .select("doc_id", "item_id", "share", "verbatim")
     )
     return leaks.unionByName(whole.withColumns({"share": F.lit(1.0), "verbatim": F.lit(True)}))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item; rows without an id all stay."""
     leaking = find_leaks(docs, benchmark).select("doc_id").distinct().checkpoint()
     return docs.join(broadcast_if_small(leaking), "doc_id", "left_anti")
