@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 TITLES = {
     "m": "Mr Herr Señor Monsieur Signor господин".split(),
     "f": "Mrs Ms Miss Frau Señora Madame Signora госпожа".split(),
+    "n": "Dr Prof".split(),
 }
 LETTER, NO_LETTER = r"[\p{L}\p{N}]", r"(?<![\p{L}\p{N}])"
+# A capitalised name, without the 's of a possessive.
+NAME = r"\p{Lu}(?:\p{L}|['\u2019-](?!s(?!\p{L}))\p{L})+"
 # Dates and spans of years, which are grouped like phone numbers.
 DATE = (
     r"(?:(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9]|[0-3][0-9][.-][01][0-9][.-](?:19|20)[0-9]{2}"
@@ -39,12 +42,14 @@ NUMBERS = (
 )
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "ipv6": r"(?<![\p{L}\p{N}:])(?=[0-9a-fA-F]{0,4}:)(?=[a-fA-F:]*[0-9])"
+    r"(?=[0-9a-fA-F:]*::|(?:[0-9a-fA-F]{1,4}:){7})[0-9a-fA-F]{0,4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?![\p{L}\p{N}:])",
     "number": "(?=[+(0-9])(?:" + "|".join(NUMBERS) + ")",
     "secret": NO_LETTER + r"(?=[a-fA-F]*[0-9])[0-9a-fA-F]{24,}(?![\p{L}\p{N}])",
     "person": NO_LETTER
     + "(?:"
-    + "|".join(TITLES["m"] + TITLES["f"])
-    + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    + "|".join(title for titles in TITLES.values() for title in titles)
+    + rf")\.? {NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # Syllables that surrogate names are made of, by script.
@@ -52,46 +57,55 @@ SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se".split(),
     "cyrillic": "ба бе би бо да де ди до фа фе ка ке ки ко ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са се".split(),
 }
-# Last letters of names, by script, then given name or surname, then gender.
+# Last letters of names, by script, then given name or surname, then gender. No two share their last letter
+# but the forms of one name, so names with different beginnings never coincide.
 ENDINGS = {
-    ("latin", "given", "m"): "n",
-    ("latin", "given", "f"): "lia",
-    ("latin", "surname", "m"): "rt",
-    ("latin", "surname", "f"): "rt",
-    ("cyrillic", "given", "m"): "н",
-    ("cyrillic", "given", "f"): "лия",
-    ("cyrillic", "surname", "m"): "ров",
-    ("cyrillic", "surname", "f"): "рова",
+    "latin given": {"m": "n", "f": "lia", "n": "s"},
+    "latin surname": {"m": "rt", "f": "rt", "n": "rt"},
+    "cyrillic given": {"m": "н", "f": "лия", "n": "с"},
+    "cyrillic surname": {"m": "ров", "f": "рова", "n": "ров"},
 }
+ANY_ENDING = "(?:" + "|".join(sorted({e for forms in ENDINGS.values() for e in forms.values()}, key=len, reverse=True)) + ")$"
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _script(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+
+
+def _surname(name: Column) -> Column:
+    """One value for the forms that men and women of a family have of their name."""
+    return F.regexp_replace(F.lower(name), "(ов|ев|ёв|ин|ын)а$", "$1")
+
+
+def _gender(entity: Column) -> Column:
+    title = F.regexp_replace(F.split(entity, " ")[0], r"\.", "")
+    return F.when(title.isin(TITLES["f"]), "f").when(title.isin(TITLES["m"]), "m").otherwise("n")
+
+
 def _parts(entity: Column) -> Column:
     """The replaceable parts of an entity: (kind, value), with one value for all spellings of a part.
 
     A person's names are parts of their own, so 'Ms Ada Byron' and a later
-    'Ms Byron' keep the same surname.
+    'Mr Byron' keep the same surname.
     """
     part = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
     names = F.split(entity, " ")
-    gender = F.when(F.regexp_replace(names[0], r"\.", "").isin(TITLES["f"]), "f").otherwise("m")
+    last = lambda at: at == F.size(names) - 2
     named = F.transform(
         F.slice(names, 2, 2),
         lambda name, at: F.struct(
-            F.concat(
-                F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin"),
-                F.when(at == F.size(names) - 2, " surname ").otherwise(" given "),
-                gender,
-            ).alias("kind"),
-            F.lower(name).alias("value"),
+            F.concat(_script(name), F.when(last(at), " surname").otherwise(" given")).alias("kind"),
+            F.when(last(at), _surname(name)).otherwise(F.lower(name)).alias("value"),
         ),
     )
     return (
         F.when(entity.contains("@"), F.array(part("email", F.lower(entity))))
         .when(entity.rlike(f"^(?:{IP})$"), F.array(part("ip", entity)))
+        .when(entity.rlike("^[0-9a-fA-F:]*:[0-9a-fA-F:]*$"), F.array(part("ipv6", F.lower(entity))))
         .when(entity.rlike("^[0-9a-fA-F]{24,}$"), F.array(part("secret", F.lower(entity))))
         .when(entity.rlike(r"^\P{L}+$"), F.array(part("digits", _digits(entity))))
         .otherwise(named)
@@ -99,7 +113,7 @@ def _parts(entity: Column) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The replacement of a part, drawn from a keyed digest of its kind, value and attempt.
+    """The replacement of a part, or the beginning of a name's, drawn from a keyed digest of kind, value and attempt.
 
     Each further attempt draws a name with one syllable more, and addresses leave the
     private network for the larger reserved one, so that there is room for all values.
@@ -113,17 +127,17 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     surrogate = (
         F.when(kind == "email", F.concat(F.substring(letters, 1, 10), F.lit("@"), F.substring(letters, 11, 5), F.lit(".example")))
         .when(kind == "ip", F.concat_ws(".", network, *((number(F.lit(i)) % 256).cast("string") for i in range(3))))
+        .when(kind == "ipv6", F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(digest, 4 * i + 1, 4)) for i in range(6))))
         .when(kind == "secret", F.rpad(digest, F.length(value), digest))
         .when(kind == "digits", F.rpad(F.substring(digits, 1, 60), F.length(value), "7"))
     )
-    for (script, place, gender), ending in ENDINGS.items():
-        syllables = F.array(*(F.lit(s) for s in SYLLABLES[script]))
+    for script, some in SYLLABLES.items():
+        syllables = F.array(*map(F.lit, some))
         drawn = F.transform(
             F.sequence(F.lit(0), F.least(attempt + 2, F.lit(9))),
             lambda at: F.get(syllables, (number(at) % 32).cast("int")),
         )
-        name = F.concat(F.array_join(drawn, ""), F.lit(ending))
-        surrogate = surrogate.when(kind == f"{script} {place} {gender}", name)
+        surrogate = surrogate.when(kind.startswith(script), F.array_join(drawn, ""))
     return surrogate
 
 
@@ -140,9 +154,13 @@ def surrogate_table(parts: DataFrame, key: str) -> DataFrame:
         first = table.groupBy("kind", "surrogate").agg(
             F.min(F.struct("attempt", "value"))["value"].alias("holder"), F.count("*").alias("holders")
         )
-        taken = table.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("original"))
+        # A name must not become another's original in any of its forms.
+        taken = table.select(
+            F.explode(F.array("value", F.regexp_replace("value", ANY_ENDING, ""))).alias("surrogate"),
+            F.lit(True).alias("original"),
+        ).distinct()
         clashes = (
-            first.join(taken, ["kind", "surrogate"], "left")
+            first.join(taken, "surrogate", "left")
             .where("holders > 1 or original")
             .checkpoint()
         )
@@ -154,9 +172,40 @@ def surrogate_table(parts: DataFrame, key: str) -> DataFrame:
         )
 
 
+def _name(kind: Column, beginning: Column, gender: Column) -> Column:
+    """A surrogate name with the ending of its kind and gender."""
+    forms = F.create_map(
+        *(F.lit(x) for of, forms in ENDINGS.items() for form, end in forms.items() for x in (f"{of} {form}", end))
+    )
+    return F.initcap(F.concat(beginning, F.try_element_at(forms, F.concat_ws(" ", kind, gender))))
+
+
+def _like(original: Column, new: Column) -> Column:
+    """The new name in capitals if the original is."""
+    return F.when(original == F.upper(original), F.upper(new)).otherwise(new)
+
+
+def _mentions(plain: Column, surrogates: Column) -> Column:
+    """Text between entities, with the names replaced that stand after a title elsewhere in the document."""
+
+    def renamed(name: Column) -> Column:
+        known = lambda place, value: F.try_element_at(surrogates, F.concat(_script(name), F.lit(f" {place} "), value))["name"]
+        return F.coalesce(_like(name, F.coalesce(known("surname", _surname(name)), known("given", F.lower(name)))), name)
+
+    pattern = NO_LETTER + NAME
+    return F.array_join(
+        F.zip_with(
+            F.split(plain, pattern, -1),
+            F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), renamed),
+            lambda text, name: F.concat(text, F.coalesce(name, F.lit(""))),
+        ),
+        "",
+    )
+
+
 def _rendered(entity: Column, surrogates: Column) -> Column:
     """The entity with its parts replaced, in its own format."""
-    of = lambda part: F.element_at(surrogates, F.concat_ws(" ", part["kind"], part["value"]))
+    of = lambda part: F.element_at(surrogates, F.concat_ws(" ", part["kind"], part["value"]))["surrogate"]
     parts = _parts(entity)
     first = F.get(parts, 0)
     new = of(first)
@@ -172,12 +221,17 @@ def _rendered(entity: Column, surrogates: Column) -> Column:
     )
     upper = (entity == F.upper(entity)) & (entity != F.lower(entity))
     names = F.concat_ws(
-        " ", F.split(entity, " ")[0], F.transform(parts, lambda part: F.initcap(of(part)))
+        " ",
+        F.split(entity, " ")[0],
+        F.transform(
+            parts,
+            lambda part, at: _like(F.get(F.split(entity, " "), at + 1), _name(part["kind"], of(part), _gender(entity))),
+        ),
     )
     return (
         F.when(first["kind"] == "digits", in_format)
         .when(first["kind"].isin("email", "secret"), F.when(upper, F.upper(new)).otherwise(new))
-        .when(first["kind"] == "ip", new)
+        .when(first["kind"].isin("ip", "ipv6"), new)
         .otherwise(names)
     )
 
@@ -186,10 +240,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text`` and add ``n_replaced``, the number of places changed.
 
     Finds mail and network addresses, phone and card numbers, long hexadecimal
-    secrets, and names after a title. One value has one surrogate in all
+    secrets, and names after a title; such a name is also replaced where the same document
+    has it without one (``n_replaced`` leaves these out). One value has one surrogate in all
     documents, different values have different ones, and the same ``key``
     gives the same surrogates again, but for values that clashed with others.
-    Numbers keep their length and grouping, names their gender and script.
+    Numbers keep their length and grouping, names their gender and script; a family keeps one surname.
     Documents without such data, and null texts, pass unchanged.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
@@ -197,33 +252,37 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     parts = (
         docs.where(affected)
         .select("doc_id", F.explode(F.array_distinct(found)).alias("entity"))
-        .select("doc_id", F.inline(_parts(F.col("entity"))))
-        .distinct()
+        .select("doc_id", _gender(F.col("entity")).alias("gender"), F.inline(_parts(F.col("entity"))))
+        .groupBy("doc_id", "kind", "value")
+        .agg(F.min("gender").alias("gender"))
         .checkpoint()
     )
     surrogates = surrogate_table(parts.select("kind", "value"), key)
+    name = _name(F.col("kind"), F.col("surrogate"), F.col("gender")).alias("name")
+    entry = F.struct(F.concat_ws(" ", "kind", "value"), F.struct("surrogate", name))
     by_document = (
         parts.join(surrogates, ["kind", "value"])
-        .groupBy(F.col("doc_id").alias("of"))
+        .groupBy(F.col("doc_id").alias("surrogates__of"))
         .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "surrogate"))
-            ).alias("surrogates")
+            F.map_from_entries(F.collect_list(entry)).alias("surrogates__map"),
+            F.max(F.col("kind").isin(*ENDINGS)).alias("surrogates__named"),
         )
     )
+    known = F.col("surrogates__map")
+    between = lambda plain: F.when(F.col("surrogates__named"), _mentions(plain, known)).otherwise(plain)
     replaced = F.array_join(
         F.zip_with(
             F.split("text", ANY, -1),
-            F.transform("found", lambda entity: _rendered(entity, F.col("surrogates"))),
-            lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))),
+            F.transform("surrogates__found", lambda entity: _rendered(entity, known)),
+            lambda plain, new: F.concat(between(plain), F.coalesce(new, F.lit(""))),
         ),
         "",
     )
     changed = (
         docs.where(affected)
-        .withColumn("found", found)
-        .join(by_document, F.col("doc_id").eqNullSafe(F.col("of")))
-        .withColumns({"text": replaced, "n_replaced": F.size("found")})
+        .withColumn("surrogates__found", found)
+        .join(by_document, F.col("doc_id").eqNullSafe(F.col("surrogates__of")))
+        .withColumns({"text": replaced, "n_replaced": F.size("surrogates__found")})
         .select(*docs.columns, "n_replaced")
     )
     return docs.where(~affected).withColumn("n_replaced", F.lit(0)).unionByName(changed)
