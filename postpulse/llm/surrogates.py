@@ -42,7 +42,7 @@ NUMBERS = (
 )
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ipv6": r"(?<![\p{L}\p{N}:])(?=[0-9a-fA-F]{0,4}:)(?=[a-fA-F:]*[0-9])"
+    "ipv6": r"(?=[0-9a-fA-F]{0,4}+:[0-9a-fA-F:])(?<![\p{L}\p{N}:])(?=[a-fA-F:]*[0-9])"
     r"(?=[0-9a-fA-F:]*::|(?:[0-9a-fA-F]{1,4}:){7})[0-9a-fA-F]{0,4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?![\p{L}\p{N}:])",
     "number": "(?=[+(0-9])(?:" + "|".join(NUMBERS) + ")",
     "secret": NO_LETTER + r"(?=[a-fA-F]*[0-9])[0-9a-fA-F]{24,}(?![\p{L}\p{N}])",
