@@ -14,7 +14,7 @@ from postpulse.functions.text import STOPWORDS
 from postpulse.operators import alerts, associations, bursts, decay
 from postpulse.plans.ingest import recover_rejected_posts
 from postpulse.schemas import POST_COLUMNS, POSTS, POST_DOCS
-from postpulse.sources import posts_store
+from postpulse.sources import compaction, posts_store
 from postpulse.sources.compaction import VersionedStore
 
 DAY = datetime(2026, 3, 8, tzinfo=timezone.utc)
@@ -166,3 +166,20 @@ def test_compaction_keeps_rows_and_readers(spark, scratch):
     assert not store.compact(spark)
     posts_store.write_load(posts_of(spark, rows[:3]), store.location(spark))
     assert store.read(spark).count() == 83
+
+
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compaction, "SMALL_BYTES", 16_000)
+    monkeypatch.setattr(compaction, "FILE_BYTES", 12_000)
+    rng = random.Random(5)
+    store = VersionedStore(f"{scratch}/posts", POSTS, ["post_date"], "load", ["title"])
+    # Twelve dates; the titles of the first don't fit one file.
+    rows = [(f"{rng.getrandbits(800):x}", DAY + timedelta(days=max(0, i - 400))) for i in range(412)]
+    for start in range(2):
+        posts_store.write_load(posts_of(spark, rows[start::2] + rows[400:]), store.location(spark))
+    content = lambda: sorted(map(repr, store.read(spark).select(*POST_COLUMNS).collect()))
+    before = content()
+    assert store.compact(spark) and content() == before and not store.compact(spark)
+    files = store.read(spark).inputFiles()
+    tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in files}
+    assert len(tasks) == len(files) > 12
